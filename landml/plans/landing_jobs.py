@@ -126,16 +126,20 @@ INGEST_OUT = {
 QUARANTINE_KEY = ["source", "file_name", "line_no"]
 
 
-def land_source(spark: SparkSession, lines: DataFrame, source: str, store: str) -> DataFrame:
+def land_source(spark: SparkSession, lines: DataFrame, source: str, store: str, partition: str = "") -> DataFrame:
     """Ingest one export's lines into ``store``: typed table plus quarantine, both idempotent.
 
     Lines already in the typed table or the quarantine are not written again,
-    so rerunning over the same lines writes nothing new. Returns the typed table.
+    so rerunning over the same lines writes nothing new. With ``partition``
+    (such as ``batch=3``) both tables are written into that sub-folder, and the
+    check for lines already written only reads that sub-folder. Returns the
+    typed rows written so far (of that partition when given).
     """
     cls = classify_lines(distinct_lines(lines), source)
-    typed_path = os.path.join(store, f"ingest_{source}")
+    typed_path = os.path.join(store, f"ingest_{source}", partition) if partition else os.path.join(store, f"ingest_{source}")
+    quarantine_path = os.path.join(store, "quarantine", partition) if partition else os.path.join(store, "quarantine")
     append_new(ingest_rows(cls, source).select(*INGEST_OUT[source]), typed_path, LINE_KEY)
-    append_new(quarantine_rows(cls), os.path.join(store, "quarantine"), QUARANTINE_KEY)
+    append_new(quarantine_rows(cls), quarantine_path, QUARANTINE_KEY)
     return spark.read.parquet(typed_path)
 
 
@@ -176,13 +180,16 @@ CURRENT_OUT = {
 }
 
 
-def upsert_batch(spark: SparkSession, store: str, source: str, batch_rows: DataFrame, version: int) -> DataFrame:
+def upsert_batch(
+    spark: SparkSession, store: str, source: str, batch_rows: DataFrame, version: int, previous: str | None = None
+) -> DataFrame:
     """Merge a batch of newly ingested lines into the current table of ``source``.
 
-    The new state is written as version ``version``; the previous version is
-    read, merged (newest line wins, line counts add up) and left untouched.
+    The new state is written as ``current_<source>/v=<version>``; the previous
+    state (``previous``, a path) is read, merged (newest line wins, line counts
+    add up) and left untouched.
     """
-    prev = read_if_exists(spark, os.path.join(store, f"current_{source}", f"v={version - 1}"))
+    prev = read_if_exists(spark, previous) if previous else None
     state = merge_state(prev, batch_rows, P.FEATURES_BY_SOURCE[source])
     return write_table(state, os.path.join(store, f"current_{source}", f"v={version}"))
 
