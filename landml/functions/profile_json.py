@@ -44,28 +44,41 @@ def json_object_map(value: str | Column) -> Column:
     return F.when(whole_object, parsed)
 
 
-def json_fields_struct(value: str | Column, names: list[str]) -> Column:
+def json_fields_raw(value: str | Column, names: list[str]) -> Column:
     """Parse one JSON object into a struct of ``variant`` fields plus ``_corrupt_record``.
 
-    Only the named fields are kept, each with its JSON kind. The struct is null
-    (or ``_corrupt_record`` is set) when the line is not one JSON object.
+    Only the named fields are kept, each with its JSON kind. Pass the result to
+    ``whole_object`` to keep only lines that are exactly one JSON object.
     """
-    v = col_(value)
     schema = ", ".join(f"`{n}` variant" for n in names) + ", `_corrupt_record` string"
     options = dict(_JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record")
-    parsed = F.from_json(v, schema, options)
-    whole_object = strip_ws(v).rlike(r"(?s)^\{.*\}$")
-    return F.when(whole_object & parsed.isNotNull() & parsed["_corrupt_record"].isNull(), parsed)
+    return F.from_json(col_(value), schema, options)
 
 
-def json_kind(v: Column) -> Column:
-    """Kind of a JSON value: string, integer, number, boolean, null, object, array.
+def whole_object(raw: Column, value: str | Column) -> Column:
+    """The parsed struct when the line is exactly one JSON object, else null."""
+    whole = strip_ws(col_(value)).rlike(r"(?s)^\{.*\}$")
+    return F.when(whole & raw.isNotNull() & raw["_corrupt_record"].isNull(), raw)
+
+
+def json_fields_struct(value: str | Column, names: list[str]) -> Column:
+    """``whole_object`` of ``json_fields_raw`` in one expression (for single-use callers)."""
+    return whole_object(json_fields_raw(value, names), value)
+
+
+def variant_type(v: Column) -> Column:
+    """Spark's type name of a variant value (null when the field is absent).
 
-    Null when the field is absent.
+    Compute it once per value in its own projection and pass it to the typing
+    helpers; it is the costly part of typing a field.
     """
-    t = F.schema_of_variant(v)
+    return F.schema_of_variant(v)
+
+
+def kind_of_type(t: Column) -> Column:
+    """Kind of a JSON value from its variant type name: string, integer, number, boolean, null, object, array."""
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
         .when(t.isin(*_INTEGER_KINDS), "integer")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
@@ -77,45 +90,54 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def as_double(v: Column) -> Column:
+def json_kind(v: Column) -> Column:
+    return kind_of_type(variant_type(v))
+
+
+def as_double(v: Column, kind: Column) -> Column:
     """A JSON number as double (NaN kept); a JSON string read as a decimal number."""
-    kind = json_kind(v)
     return F.when(kind.isin("integer", "number"), F.try_variant_get(v, "$", "double")).when(
         kind == "string", text_to_double(F.try_variant_get(v, "$", "string"))
     )
 
 
-def as_text(v: Column) -> Column:
+def as_text(v: Column, kind: Column) -> Column:
     """A JSON string exactly as written; a JSON number as its digits; else null."""
-    kind = json_kind(v)
     return F.when(kind.isin("string", "integer", "number"), F.try_variant_get(v, "$", "string"))
 
 
-def as_string_only(v: Column) -> Column:
+def as_string_only(v: Column, kind: Column) -> Column:
     """A JSON string exactly as written; any other kind gives null."""
-    return F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string"))
+    return F.when(kind == "string", F.try_variant_get(v, "$", "string"))
 
 
-def typed_value(v: Column, name: str, dtype: str) -> Column:
-    """Typed value of one JSON field (a variant) by the profile export's rules."""
+def typed_value(v: Column, kind: Column, name: str, dtype: str) -> Column:
+    """Typed value of one JSON field (a variant and its kind) by the profile export's rules."""
     if name == "user_id":
-        return as_text(v)
+        return as_text(v, kind)
     if dtype == "string":
-        return as_string_only(v)
+        return as_string_only(v, kind)
     if dtype == "bigint":
-        return double_to_bigint_trunc(as_double(v))
-    return as_double(v)
+        return double_to_bigint_trunc(as_double(v, kind))
+    return as_double(v, kind)
 
 
-def is_present(v: Column) -> Column:
+def is_present(kind: Column) -> Column:
     """The field is in the object and not JSON null."""
-    kind = json_kind(v)
     return kind.isNotNull() & (kind != "null")
 
 
-def fails_type(v: Column, name: str, dtype: str) -> Column:
+def fails_type(v: Column, kind: Column, name: str, dtype: str) -> Column:
     """True when a present field does not convert to its intended type."""
-    converted = typed_value(v, name, dtype)
+    converted = typed_value(v, kind, name, dtype)
     if name == "user_id":
-        return is_present(v) & (converted.isNull() | (converted == ""))
-    return is_present(v) & converted.isNull()
+        return is_present(kind) & (converted.isNull() | (converted == ""))
+    return is_present(kind) & converted.isNull()
+
+
+def with_field_kinds(df, struct_col: str, names: list[str]):
+    """Add ``_k_<name>``, the JSON kind of each named field of a parsed struct, in two projections."""
+    df = df.withColumns({f"_t_{n}": variant_type(F.col(struct_col)[n]) for n in names})
+    return df.withColumns({f"_k_{n}": kind_of_type(F.col(f"_t_{n}")) for n in names}).drop(
+        *[f"_t_{n}" for n in names]
+    )

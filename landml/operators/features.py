@@ -97,10 +97,10 @@ class CategoryEncoding:
 def fit_category(train: DataFrame, column: str = CATEGORICAL_FEATURE, max_categories: int = 10_000) -> CategoryEncoding:
     """Learn the vocabulary from training rows; refuses identifier-like columns."""
     vocab = category_counts(train, column)
-    n = vocab.count()
-    if n > max_categories:
-        raise ValueError(f"{column} has {n} categories, more than max_categories={max_categories}")
-    rows = vocab.orderBy("category_index").select(column).collect()
+    # One job; fetching one row past the bound proves the vocabulary is small enough.
+    rows = vocab.orderBy("category_index").select(column).limit(max_categories + 1).collect()
+    if len(rows) > max_categories:
+        raise ValueError(f"{column} has more than max_categories={max_categories} categories")
     return CategoryEncoding(column, tuple(r[0] for r in rows))
 
 

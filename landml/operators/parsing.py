@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landml.functions.keyed_text import KEYED_MARKERS, marker_value
-from landml.functions.profile_json import PROFILE_FIELDS, json_fields_struct, typed_value
+from landml.functions.profile_json import PROFILE_FIELDS, json_fields_raw, typed_value, whole_object, with_field_kinds
 from landml.functions.tab_labels import binary_label, first_field, second_field, tab_fields
 from landml.functions.text import file_date, is_blank, text_to_double, text_to_int_trunc
 
@@ -22,6 +22,18 @@ LABEL_COLUMNS = ["user_id", "label"]
 TYPED_COLUMNS = {"profile": PROFILE_COLUMNS, "keyed": KEYED_COLUMNS, "label": LABEL_COLUMNS}
 
 
+def expand_once(df: DataFrame, derived: dict) -> DataFrame:
+    """Add derived columns through a one-row generator so they are computed once per row.
+
+    A filter on a plain projected column is rewritten by the optimizer into the
+    column's full expression below the projection, which would repeat an
+    expensive parse for every condition and output. Generator outputs cannot be
+    pushed through, so the parse runs once and later filters read its result.
+    """
+    record = F.struct(*[expr.alias(name) for name, expr in derived.items()])
+    return df.select(*df.columns, F.inline(F.array(record)))
+
+
 def nonblank(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("value"))
 
@@ -30,35 +42,40 @@ def with_profile_parse(lines: DataFrame) -> DataFrame:
     """Add ``ok``, ``corrupt_record`` and the typed profile fields.
 
     ``ok`` is true when the line is one JSON object; otherwise the typed fields
-    are null and ``corrupt_record`` holds the line.
+    are null and ``corrupt_record`` holds the line. Each line is parsed once
+    and each field's kind is computed once.
     """
-    parsed = json_fields_struct(F.col("value"), [name for name, _ in PROFILE_FIELDS])
-    df = lines.withColumn("_m", parsed).withColumn("ok", F.col("_m").isNotNull())
-    typed = {
-        name: F.when(F.col("ok"), typed_value(F.col("_m")[name], name, dtype)) for name, dtype in PROFILE_FIELDS
-    }
-    typed["corrupt_record"] = F.when(~F.col("ok"), F.col("value"))
-    return df.withColumns(typed).drop("_m")
+    names = [name for name, _ in PROFILE_FIELDS]
+    df = expand_once(lines, {"_raw": json_fields_raw(F.col("value"), names)})
+    df = with_field_kinds(df.withColumn("_m", whole_object(F.col("_raw"), F.col("value"))), "_m", names)
+    ok = F.col("_m").isNotNull()
+    typed = {"ok": ok}
+    for name, dtype in PROFILE_FIELDS:
+        typed[name] = F.when(ok, typed_value(F.col("_m")[name], F.col(f"_k_{name}"), name, dtype))
+    typed["corrupt_record"] = F.when(~ok, F.col("value"))
+    return expand_once(df, typed).drop("_raw", "_m", *[f"_k_{n}" for n in names])
 
 
 def with_keyed_parse(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``feature_9_text``, ``feature_10_text`` and ``ok``."""
-    return lines.withColumns(
+    df = expand_once(
+        lines,
         {
             "user_id": marker_value("value", "user_id=", KEYED_MARKERS),
             "feature_9_text": marker_value("value", "feature_9=", KEYED_MARKERS),
             "feature_10_text": marker_value("value", "feature_10=", KEYED_MARKERS),
-        }
-    ).withColumn("ok", F.col("user_id").isNotNull())
+        },
+    )
+    return df.withColumn("ok", F.col("user_id").isNotNull())
 
 
 def with_label_parse(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``label_text``, ``label`` and ``ok``."""
     parts = tab_fields("value")
-    df = lines.withColumn("_parts", parts).withColumns(
-        {"user_id": first_field(F.col("_parts")), "label_text": second_field(F.col("_parts"))}
-    )
-    df = df.withColumn("label", binary_label(F.col("label_text")))
+    df = expand_once(lines.withColumn("_parts", parts), {
+        "user_id": first_field(F.col("_parts")), "label_text": second_field(F.col("_parts"))
+    })
+    df = expand_once(df, {"label": binary_label(F.col("label_text"))})
     return df.withColumn("ok", (F.col("user_id") != "") & F.col("label").isNotNull()).drop("_parts")
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landml.functions.profile_json import json_kind, json_object_map
+from landml.functions.profile_json import json_object_map, kind_of_type, variant_type
 from landml.operators.ingest import (
     file_validation,
     ingest_rows,
@@ -33,7 +33,7 @@ from landml.operators.parsing import classify_lines
 from landml.operators.upsert import merge_current as merge_state
 from landml.plans import pipeline as P
 from landml.plans.workspace import append_new, new_run_dir, read_if_exists, write_table
-from landml.sources.landing import LINE_KEY, SOURCES, distinct_lines, read_column_specs, read_lines
+from landml.sources.landing import LINE_KEY, SOURCES, distinct_lines, one_per_line, read_column_specs, read_lines
 from landml.sources.text_files import read_delivered_files, write_delivered_files
 
 PROFILE_OUT = ["file_name", "line_no", "ok", "corrupt_record", "user_id"] + [f"feature_{i}" for i in range(1, 9)]
@@ -44,23 +44,23 @@ PROFILE_OUT = ["file_name", "line_no", "ok", "corrupt_record", "user_id"] + [f"f
 
 def read_profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank profile line parsed as one JSON object; malformed lines stay visible."""
-    lines = nonblank(distinct_lines(read_lines(spark, data_dir, "profile")))
-    return with_profile_parse(lines).select(*PROFILE_OUT)
+    lines = nonblank(read_lines(spark, data_dir, "profile"))
+    return one_per_line(with_profile_parse(lines).select(*PROFILE_OUT))
 
 
 def parse_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank key=value line cut into user_id, feature_9 and feature_10 by marker name."""
-    lines = nonblank(distinct_lines(read_lines(spark, data_dir, "keyed")))
-    return with_keyed_parse(lines).select(
+    lines = nonblank(read_lines(spark, data_dir, "keyed"))
+    return one_per_line(with_keyed_parse(lines).select(
         "file_name", "line_no", "ok", "user_id",
         F.col("feature_9_text").alias("feature_9"), F.col("feature_10_text").alias("feature_10"),
-    )
+    ))
 
 
 def parse_tab_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank label line split at tabs, flagged when it has no usable 0/1 label."""
-    lines = nonblank(distinct_lines(read_lines(spark, data_dir, "label")))
-    return with_label_parse(lines).select("file_name", "line_no", "ok", "user_id", "label_text", "label")
+    lines = nonblank(read_lines(spark, data_dir, "label"))
+    return one_per_line(with_label_parse(lines).select("file_name", "line_no", "ok", "user_id", "label_text", "label"))
 
 
 def cast_label_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,9 @@ def cast_label_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_features_to_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """feature_9 and feature_10 texts of keyed lines with a user_id, read as doubles."""
-    lines = nonblank(distinct_lines(read_lines(spark, data_dir, "keyed")))
+    lines = nonblank(read_lines(spark, data_dir, "keyed"))
     parsed = with_keyed_doubles(with_keyed_parse(lines)).where("ok")
-    return parsed.select("file_name", "line_no", "user_id", "feature_9", "feature_10")
+    return one_per_line(parsed.select("file_name", "line_no", "user_id", "feature_9", "feature_10"))
 
 
 def infer_profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +84,11 @@ def infer_profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     are numbers and some are not integers (or NaN), boolean when all are
     booleans, and string otherwise (any text, mixed kinds, or only nulls).
     """
-    lines = nonblank(distinct_lines(read_lines(spark, data_dir, "profile")))
-    parsed = lines.select(json_object_map(F.col("value")).alias("m"))
+    lines = nonblank(read_lines(spark, data_dir, "profile"))
+    parsed = one_per_line(lines.select("file_name", "line_no", json_object_map(F.col("value")).alias("m")))
     fields = parsed.where(F.col("m").isNotNull()).select(F.explode("m").alias("field", "v"))
-    kinds = fields.select("field", json_kind(F.col("v")).alias("kind"))
+    typed = fields.select("field", variant_type(F.col("v")).alias("t"))
+    kinds = typed.select("field", kind_of_type(F.col("t")).alias("kind"))
     agg = kinds.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_present"),
         F.count_if(F.col("kind") == "null").alias("n_null"),
@@ -135,7 +136,7 @@ def land_source(spark: SparkSession, lines: DataFrame, source: str, store: str,
     check for lines already written only reads that sub-folder. Returns the
     typed rows written so far (of that partition when given).
     """
-    cls = classify_lines(distinct_lines(lines), source)
+    cls = one_per_line(classify_lines(lines, source))
     typed_path = os.path.join(store, f"ingest_{source}", partition) if partition else os.path.join(store, f"ingest_{source}")
     quarantine_path = os.path.join(store, "quarantine", partition) if partition else os.path.join(store, "quarantine")
     append_new(ingest_rows(cls, source).select(*INGEST_OUT[source]), typed_path, LINE_KEY)

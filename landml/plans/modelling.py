@@ -88,8 +88,13 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(P.merged(spark, data_dir)).select("user_id", "bucket", "part")
 
 
+def _written_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table written once for the job and read back (one computation, cut lineage)."""
+    return write_table(P.merged(spark, data_dir), os.path.join(new_run_dir(spark, "merged"), "merged"))
+
+
 def _complete_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CategoryEncoding]:
-    merged = P.merged(spark, data_dir)
+    merged = _written_merged(spark, data_dir)
     parts = with_split(merged.where(complete_rows(merged)))
     return parts, fit_category(parts.where(F.col("part") == "train"))
 
@@ -119,8 +124,9 @@ def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vector of every merged user with a known category; missing numbers become NaN."""
-    _, encoding = _complete_parts(spark, data_dir)
-    merged = P.merged(spark, data_dir)
+    merged = _written_merged(spark, data_dir)
+    parts = with_split(merged.where(complete_rows(merged)))
+    encoding = fit_category(parts.where(F.col("part") == "train"))
     invalid = F.lit(False)
     for c in NUMERIC_FEATURES:
         x = F.col(c).cast("double")

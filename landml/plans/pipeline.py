@@ -16,7 +16,7 @@ from landml.operators.ingest import ingest_rows
 from landml.operators.joins import join_on_key
 from landml.operators.parsing import classify_lines
 from landml.operators.upsert import current_by_key
-from landml.sources.landing import SOURCES, distinct_lines, read_lines
+from landml.sources.landing import SOURCES, one_per_line, read_lines
 
 FEATURES_BY_SOURCE = {"profile": PROFILE_FEATURES, "keyed": ["feature_9", "feature_10"], "label": ["label"]}
 MERGED_COLUMNS = ["user_id"] + [f"feature_{i}" for i in range(1, 11)] + ["label"]
@@ -24,8 +24,8 @@ MERGED_COLUMNS = ["user_id"] + [f"feature_{i}" for i in range(1, 11)] + ["label"
 
 def classified(spark: SparkSession, data_dir: str, source: str, distinct: bool = True) -> DataFrame:
     """Classified lines of one export: distinct lines, or stored rows when ``distinct`` is False."""
-    lines = read_lines(spark, data_dir, source)
-    return classify_lines(distinct_lines(lines) if distinct else lines, source)
+    cls = classify_lines(read_lines(spark, data_dir, source), source)
+    return one_per_line(cls, count_copies=True) if distinct else cls
 
 
 def classified_all(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landml.functions.profile_json import PROFILE_FIELDS, fails_type, is_present, json_fields_struct
+from landml.functions.profile_json import PROFILE_FIELDS, fails_type, is_present, json_fields_struct, with_field_kinds
 from landml.functions.text import strip_ws, text_to_double, text_to_int_trunc
 from landml.operators.parsing import nonblank, with_keyed_doubles, with_keyed_parse, with_label_int, with_label_parse
 from landml.operators.profiling import (
@@ -20,7 +20,7 @@ from landml.operators.profiling import (
 )
 from landml.operators.quality import label_disagreements, lines_per_user, top_keys
 from landml.plans import pipeline as P
-from landml.sources.landing import LANDING_TABLES, SOURCES, distinct_lines, read_column_specs, read_lines
+from landml.sources.landing import LANDING_TABLES, SOURCES, one_per_line, read_column_specs, read_lines
 
 NUMERIC = ["feature_1", "feature_3", "feature_4", "feature_5", "feature_6", "feature_7", "feature_8", "feature_9",
            "feature_10"]
@@ -87,16 +87,20 @@ def audit_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         by_source.setdefault(r["source_name"], []).append(r)
     frames = []
     for source, rows in by_source.items():
-        lines = nonblank(distinct_lines(read_lines(spark, data_dir, source)))
+        lines = nonblank(read_lines(spark, data_dir, source))
         checks = []
         if source == "profile":
             names = [r["column_name"] for r in rows]
-            df = lines.select(json_fields_struct(F.col("value"), names).alias("_m")).where(F.col("_m").isNotNull())
+            df = one_per_line(
+                lines.select("file_name", "line_no", json_fields_struct(F.col("value"), names).alias("_m"))
+            ).where(F.col("_m").isNotNull())
+            df = with_field_kinds(df, "_m", names)
             for r in rows:
-                v = F.col("_m")[r["column_name"]]
-                checks.append((r, is_present(v), fails_type(v, r["column_name"], r["target_type"])))
+                n = r["column_name"]
+                v, k = F.col("_m")[n], F.col(f"_k_{n}")
+                checks.append((r, is_present(k), fails_type(v, k, n, r["target_type"])))
         else:
-            df = with_keyed_parse(lines) if source == "keyed" else with_label_parse(lines)
+            df = one_per_line(with_keyed_parse(lines) if source == "keyed" else with_label_parse(lines))
             for r in rows:
                 name = r["column_name"]
                 text = F.col(name) if name == "user_id" else F.col(
@@ -134,10 +138,10 @@ def missing_counts_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     prof = P.classified(spark, data_dir, "profile").where(~F.col("is_blank") & F.col("ok"))
     prof_cols = [n for n, _ in PROFILE_FIELDS]
-    keyed_lines = nonblank(distinct_lines(read_lines(spark, data_dir, "keyed")))
-    keyed = with_keyed_doubles(with_keyed_parse(keyed_lines))
-    label_lines = nonblank(distinct_lines(read_lines(spark, data_dir, "label")))
-    label = with_label_int(with_label_parse(label_lines)).withColumn("label", F.col("label_int"))
+    keyed_lines = nonblank(read_lines(spark, data_dir, "keyed"))
+    keyed = one_per_line(with_keyed_doubles(with_keyed_parse(keyed_lines)))
+    label_lines = nonblank(read_lines(spark, data_dir, "label"))
+    label = one_per_line(with_label_int(with_label_parse(label_lines)).withColumn("label", F.col("label_int")))
     for source, df, cols in (
         ("profile", prof, prof_cols),
         ("keyed", keyed, ["user_id", "feature_9", "feature_10"]),
