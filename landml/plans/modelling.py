@@ -314,7 +314,7 @@ def _boosted(max_depth: int, max_bins: int, max_iter: int):
     return boosted_estimator(max_iter=max_iter, max_depth=max_depth, max_bins=max_bins, step_size=0.1, seed=7)
 
 
-def _tuning_fold_table(data: ModelData, parallelism: int = 4) -> DataFrame:
+def _tuning_fold_table(data: ModelData, parallelism: int = 8) -> DataFrame:
     rows = with_folds(data.train)
     preds = fold_predictions(rows, _boosted, TUNING_GRID, folds=5, parallelism=parallelism)
     preds = write_table(preds, os.path.join(data.store, "fold_predictions"))
