@@ -21,15 +21,16 @@ def lines_per_user(ingested: DataFrame, source: str) -> DataFrame:
 def top_keys(per_user: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` heaviest keys per source by line count (ties by key), with their share.
 
-    Ranking runs per source over one row per user; only the top ``k`` per task
-    survive the window's limit pushdown.
+    The only window is the rank filter, which Spark turns into a per-partition
+    top-k before the shuffle, so no task receives all of a source's keys. The
+    totals come from a grouped count with one row per source.
     """
-    totals = Window.partitionBy("source")
-    ranked = per_user.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(totals)).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("source").orderBy(F.col("n_lines").desc(), F.col("user_id")))
-    )
-    return ranked.where(F.col("rank") <= k).select(
-        "source", F.col("rank").cast("int"), "user_id", "n_lines", "share"
+    totals = per_user.groupBy("source").agg(F.sum("n_lines").alias("_total"))
+    order = Window.partitionBy("source").orderBy(F.col("n_lines").desc(), F.col("user_id"))
+    ranked = per_user.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # One row per source: a proven-small broadcast.
+    return ranked.join(F.broadcast(totals), "source").select(
+        "source", F.col("rank").cast("int"), "user_id", "n_lines", (F.col("n_lines") / F.col("_total")).alias("share")
     )
 
 

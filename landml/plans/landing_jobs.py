@@ -136,11 +136,11 @@ def land_source(spark: SparkSession, lines: DataFrame, source: str, store: str,
     check for lines already written only reads that sub-folder. Returns the
     typed rows written so far (of that partition when given).
     """
-    cls = one_per_line(classify_lines(lines, source))
+    cls = classify_lines(lines, source)
     typed_path = os.path.join(store, f"ingest_{source}", partition) if partition else os.path.join(store, f"ingest_{source}")
     quarantine_path = os.path.join(store, "quarantine", partition) if partition else os.path.join(store, "quarantine")
-    append_new(ingest_rows(cls, source).select(*INGEST_OUT[source]), typed_path, LINE_KEY)
-    append_new(quarantine_rows(cls), quarantine_path, QUARANTINE_KEY)
+    append_new(one_per_line(ingest_rows(cls, source).select(*INGEST_OUT[source])), typed_path, LINE_KEY)
+    append_new(one_per_line(quarantine_rows(cls)), quarantine_path, QUARANTINE_KEY)
     return spark.read.parquet(typed_path)
 
 
@@ -169,8 +169,8 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_run_dir(spark, "quarantine")
     path = os.path.join(store, "quarantine")
     for source in SOURCES:
-        cls = P.classified(spark, data_dir, source)
-        append_new(quarantine_rows(cls), path, QUARANTINE_KEY)
+        cls = classify_lines(read_lines(spark, data_dir, source), source)
+        append_new(one_per_line(quarantine_rows(cls)), path, QUARANTINE_KEY)
     return spark.read.parquet(path)
 
 
@@ -304,18 +304,17 @@ def merge_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- line-level reports --------------------------------------------------------------------
 
-CLASSIFIED_COMMON = ["source", "file_name", "line_no", "arrived_at", "value", "file_date", "is_blank", "is_valid",
-                     "reason", "n_copies"]
+LINE_STATUS = ["source", "file_name", "line_no", "arrived_at", "file_date", "is_blank", "is_valid", "n_copies"]
 
 
 def file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file of every export: rows, repeats, blank, invalid, valid and late lines."""
-    return file_validation(P.classified_all(spark, data_dir, CLASSIFIED_COMMON))
+    return file_validation(P.classified_all(spark, data_dir, LINE_STATUS))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that reached the landing zone on a later UTC day than their file's date."""
-    return late_lines(P.classified_all(spark, data_dir, CLASSIFIED_COMMON))
+    return late_lines(P.classified_all(spark, data_dir, LINE_STATUS))
 
 
 def dedupe_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:

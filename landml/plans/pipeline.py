@@ -22,14 +22,24 @@ FEATURES_BY_SOURCE = {"profile": PROFILE_FEATURES, "keyed": ["feature_9", "featu
 MERGED_COLUMNS = ["user_id"] + [f"feature_{i}" for i in range(1, 11)] + ["label"]
 
 
-def classified(spark: SparkSession, data_dir: str, source: str, distinct: bool = True) -> DataFrame:
-    """Classified lines of one export: distinct lines, or stored rows when ``distinct`` is False."""
+def classified(
+    spark: SparkSession, data_dir: str, source: str, distinct: bool = True, columns: list[str] | None = None
+) -> DataFrame:
+    """Classified lines of one export: distinct lines (with ``n_copies``), or stored rows.
+
+    With ``columns``, only those columns (and the line key) cross the
+    de-duplication shuffle.
+    """
     cls = classify_lines(read_lines(spark, data_dir, source), source)
+    if columns is not None:
+        cls = cls.select(*dict.fromkeys(["file_name", "line_no", *columns]))
     return one_per_line(cls, count_copies=True) if distinct else cls
 
 
 def classified_all(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    frames = [classified(spark, data_dir, s).select(*columns) for s in SOURCES]
+    """Distinct classified lines of all three exports with the given columns (``n_copies`` allowed)."""
+    wanted = [c for c in columns if c != "n_copies"]
+    frames = [classified(spark, data_dir, s, columns=wanted).select(*columns) for s in SOURCES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -37,7 +47,9 @@ def classified_all(spark: SparkSession, data_dir: str, columns: list[str]) -> Da
 
 
 def ingested(spark: SparkSession, data_dir: str, source: str, distinct: bool = True) -> DataFrame:
-    return ingest_rows(classified(spark, data_dir, source, distinct), source)
+    """Typed usable lines of one export; validity depends only on the line, so filter first."""
+    rows = ingest_rows(classify_lines(read_lines(spark, data_dir, source), source), source)
+    return one_per_line(rows) if distinct else rows
 
 
 def current(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

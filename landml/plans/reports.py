@@ -136,7 +136,10 @@ def audit_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_counts_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and NaN counts per parsed field of each export, before merging."""
     frames = []
-    prof = P.classified(spark, data_dir, "profile").where(~F.col("is_blank") & F.col("ok"))
+    prof_cols = [n for n, _ in PROFILE_FIELDS]
+    prof = P.classified(spark, data_dir, "profile", columns=["is_blank", "ok", *prof_cols]).where(
+        ~F.col("is_blank") & F.col("ok")
+    )
     prof_cols = [n for n, _ in PROFILE_FIELDS]
     keyed_lines = nonblank(read_lines(spark, data_dir, "keyed"))
     keyed = one_per_line(with_keyed_doubles(with_keyed_parse(keyed_lines)))
