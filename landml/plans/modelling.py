@@ -297,7 +297,7 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated AUC of the logistic model on the training part."""
     data = build_model_data(spark, data_dir, "cv")
     rows = with_folds(data.train)
-    preds = fold_predictions(rows, lambda: logistic_estimator(), [{}], folds=5)
+    preds = fold_predictions(rows, lambda: logistic_estimator(), [{}], folds=5, parallelism=5)
     metrics = fold_metrics(preds, [])
     sizes = rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n_eval"))
     # Five rows, one per fold: the total over them is the training part's size.
