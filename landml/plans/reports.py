@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landml.functions.profile_json import PROFILE_FIELDS, fails_type, is_present, json_fields_struct, with_field_kinds
-from landml.functions.text import strip_ws, text_to_double, text_to_int_trunc
+from landml.functions.text import text_to_double, text_to_int_trunc
 from landml.operators.parsing import nonblank, with_keyed_doubles, with_keyed_parse, with_label_int, with_label_parse
 from landml.operators.profiling import (
     class_balance as balance,

@@ -3,10 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from landml.plans import landing_jobs as L
-from landml.plans import pipeline as P
 from landml.plans.workspace import new_run_dir
 from landml.sources.landing import read_lines
 from tests import brute
