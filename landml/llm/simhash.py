@@ -165,6 +165,16 @@ def link_fingerprints(points: DataFrame, distance: int) -> DataFrame:
     return dealt.groupBy("low", "mask").applyInPandas(joined, "a bigint, b bigint")
 
 
+def group_rows(rows: DataFrame, words: int, distance: int) -> DataFrame:
+    """``(row, fp, component)`` for ``(row, text)``; a component is named by its smallest row."""
+    folder = new_run_dir(rows.sparkSession, "simhash")
+    marked = write_table(fingerprints(rows, words), os.path.join(folder, "fingerprints"))
+    points = marked.groupBy("fp").agg(F.min("row").alias("node"))
+    parts = connected_components(link_fingerprints(points, distance))
+    found = points.join(parts, "node", "left").select("fp", F.coalesce("component", "node").alias("component"))
+    return marked.join(found, "fp").select("row", "fp", "component")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -177,21 +187,25 @@ def near_duplicates(
     like any other; a shorter text is one shingle. Rows with null or repeated
     ids count as documents of their own. An empty table gives no rows.
     """
-    spark = docs.sparkSession
     rows, unique = number_rows(docs, id_col, {text_col: "text"})
-    folder = new_run_dir(spark, "simhash")
-    marked = write_table(fingerprints(rows, words), os.path.join(folder, "fingerprints"))
-    points = marked.groupBy("fp").agg(F.min("row").alias("node"))
-    parts = write_table(connected_components(link_fingerprints(points, distance)), os.path.join(folder, "components"))
-    found = points.join(parts, "node", "left").select("fp", F.coalesce("component", "node").alias("component"))
-    result = marked.join(found, "fp")
+    found = group_rows(rows, words, distance)
+    fingerprint = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
     if unique:
-        ids = F.col("row").alias("doc_id"), F.col("component").alias("component_id")
-    else:
-        names = rows.select("row", "id")
-        result = result.join(names, "row").join(names.select(F.col("row").alias("component"), F.col("id").alias("first")), "component")
-        ids = F.col("id").alias("doc_id"), F.col("first").alias("component_id")
-    return result.select(ids[0], F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), ids[1])
+        return found.select(F.col("row").alias("doc_id"), fingerprint, F.col("component").alias("component_id"))
+    names = rows.select("row", F.col("id").alias("doc_id"))
+    firsts = names.toDF("component", "component_id")
+    return found.join(names, "row").join(firsts, "component").select("doc_id", fingerprint, "component_id")
+
+
+def keep_first_copies(
+    docs: DataFrame, words: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents, with all their columns, that come first in their group of near-duplicates."""
+    others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in (id_col, text_col)}
+    rows, _ = number_rows(docs, id_col, {text_col: "text"} | others)
+    names = {id_col: "id", text_col: "text"} | others
+    first = group_rows(rows, words, distance).where("row = component").select("row")
+    return rows.join(first, "row", "left_semi").select(*(F.col(names[c]).alias(c) for c in docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
