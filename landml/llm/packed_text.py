@@ -8,6 +8,8 @@ import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+# A random value for each byte, so that texts that differ a little differ in all bits.
+BYTES = np.random.default_rng(20_240_601).integers(0, 1 << 64, 256, np.uint64)
 # Bytes that end a word: ASCII white space, or everything in ASCII but letters and digits.
 SPACES = np.isin(np.arange(256), list(b"\0 \t\n\r\v\f"))
 MARKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -34,8 +36,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
 class PackedText:
     """``data`` holds the UTF-8 bytes of each text, followed by two zero bytes; text ``i`` is ``data[start[i]:end[i]]``."""
 
-    def __init__(self, texts: list[str | None]):
-        parts = [(t or "").encode() for t in texts]
+    def __init__(self, texts: list[str | bytes | None]):
+        parts = [t if isinstance(t, bytes) else (t or "").encode() for t in texts]
         self.data = np.frombuffer(b"\0\0".join([*parts, b""]) or b"\0\0", np.uint8)
         sizes = np.array([len(p) for p in parts], np.int64)
         self.end = np.cumsum(sizes + 2) - 2
@@ -46,6 +48,12 @@ class PackedText:
         between = np.r_[True, ends[self.data], True]
         first = np.flatnonzero(between[:-1] & ~between[1:])
         last = np.flatnonzero(~between[:-1] & between[1:])
-        sums = np.r_[np.zeros(1, np.uint64), np.cumsum((self.data + np.uint64(1)) * powers(BASE, len(self.data)))]
-        hashes = mixed((sums[last] - sums[first]) * powers(INVERSE, len(self.data))[first])
-        return first, hashes, np.searchsorted(self.end, first)
+        return first, self.hashes(first, last), np.searchsorted(self.end, first)
+
+    @functools.cached_property
+    def sums(self) -> np.ndarray:
+        return np.r_[np.zeros(1, np.uint64), np.cumsum(BYTES[self.data] * powers(BASE, len(self.data)))]
+
+    def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """64-bit hashes of the strings from each ``first`` byte up to, not including, ``last``."""
+        return mixed((self.sums[last] - self.sums[first]) * powers(INVERSE, len(self.data))[first])
