@@ -28,42 +28,35 @@ PROFILE_FIELDS = [
 ]
 PROFILE_FEATURES = [name for name, _ in PROFILE_FIELDS if name != "user_id"]
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def json_object_map(value: str | Column) -> Column:
-    """Parse text holding one JSON object into ``map<string, variant>``, else null.
-
-    Surrounding white space is ignored; anything after the closing brace makes
-    the line invalid.
-    """
-    v = col_(value)
-    parsed = F.from_json(v, "map<string, variant>", _JSON_OPTIONS)
-    whole_object = strip_ws(v).rlike(r"(?s)^\{.*\}$")
-    return F.when(whole_object, parsed)
+    """Parse text holding one JSON object into ``map<string, variant>``, else null."""
+    return _one_object(value, "map<string, variant>")
 
 
-def json_fields_raw(value: str | Column, names: list[str]) -> Column:
-    """Parse one JSON object into a struct of ``variant`` fields plus ``_corrupt_record``.
+def json_fields_struct(value: str | Column, names: list[str]) -> Column:
+    """Parse text holding one JSON object into a struct of ``variant`` fields, else null.
 
-    Only the named fields are kept, each with its JSON kind. Pass the result to
-    ``whole_object`` to keep only lines that are exactly one JSON object.
+    Only the named fields are kept, each with its JSON kind.
     """
-    schema = ", ".join(f"`{n}` variant" for n in names) + ", `_corrupt_record` string"
-    options = dict(_JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record")
-    return F.from_json(col_(value), schema, options)
-
+    return _one_object(value, "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">")
 
-def whole_object(raw: Column, value: str | Column) -> Column:
-    """The parsed struct when the line is exactly one JSON object, else null."""
-    whole = strip_ws(col_(value)).rlike(r"(?s)^\{.*\}$")
-    return F.when(whole & raw.isNotNull() & raw["_corrupt_record"].isNull(), raw)
 
+def _one_object(value: str | Column, schema: str) -> Column:
+    """The only object in the text, or null.
 
-def json_fields_struct(value: str | Column, names: list[str]) -> Column:
-    """``whole_object`` of ``json_fields_raw`` in one expression (for single-use callers)."""
-    return whole_object(json_fields_raw(value, names), value)
+    The parser reads a lone object up to its end and ignores what follows. As
+    an array, the text must be well-formed as a whole and hold one element.
+    White space around the object is allowed; infinite numbers are not JSON.
+    """
+    v = col_(value)
+    objects = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<{schema}>", _JSON_OPTIONS)
+    outside_strings = F.regexp_replace(v, r'"(?:[^"\\]|\\.)*+"', "")
+    infinite = v.rlike("Infinity|INF") & outside_strings.rlike("Infinity|INF")
+    return F.when(strip_ws(v).rlike(r"(?s)^\{.*\}$") & (F.size(objects) == 1) & ~infinite, objects[0])
 
 
 def variant_type(v: Column) -> Column:
@@ -90,10 +83,6 @@ def kind_of_type(t: Column) -> Column:
     )
 
 
-def json_kind(v: Column) -> Column:
-    return kind_of_type(variant_type(v))
-
-
 def as_double(v: Column, kind: Column) -> Column:
     """A JSON number as double (NaN kept); a JSON string read as a decimal number."""
     return F.when(kind.isin("integer", "number"), F.try_variant_get(v, "$", "double")).when(
@@ -128,11 +117,14 @@ def is_present(kind: Column) -> Column:
 
 
 def fails_type(v: Column, kind: Column, name: str, dtype: str) -> Column:
-    """True when a present field does not convert to its intended type."""
+    """True when a present field does not convert to its intended type.
+
+    NaN is a number, whatever the type. A key fails only when it is empty text.
+    """
     converted = typed_value(v, kind, name, dtype)
     if name == "user_id":
-        return is_present(kind) & (converted.isNull() | (converted == ""))
-    return is_present(kind) & converted.isNull()
+        return is_present(kind) & F.coalesce(converted == "", F.lit(False))
+    return is_present(kind) & converted.isNull() & ~F.coalesce(F.isnan(as_double(v, kind)), F.lit(False))
 
 
 def with_field_kinds(df, struct_col: str, names: list[str]):

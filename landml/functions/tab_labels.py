@@ -10,7 +10,7 @@ from landml.functions.text import DECIMAL_PATTERN, col_, empty_to_null, strip_ws
 
 def tab_fields(value: str | Column) -> Column:
     """Fields of a line cut at every tab, after dropping one ending carriage return."""
-    return F.split(F.regexp_replace(col_(value), "\r$", ""), "\t", -1)
+    return F.split(F.regexp_replace(col_(value), r"\r\z", ""), "\t", -1)
 
 
 def first_field(parts: Column) -> Column:

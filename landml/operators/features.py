@@ -2,18 +2,20 @@
 
 The split and folds hash the key, so they do not depend on partitioning or row
 order. The vocabulary of a categorical column is learned from training rows
-only; it is small by nature and is checked against ``max_categories`` before
-it is brought to the driver. Encoding is then a pure projection (no join).
+only. It stays a table, and encoding joins each row's index from it, so the
+number of categories has no limit.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landml.functions.text import hash_bucket
+from landml.plans.workspace import new_run_dir, write_table
 
 NUMERIC_FEATURES = [
     "feature_1",
@@ -60,10 +62,21 @@ def complete_rows(df: DataFrame, categorical: str = CATEGORICAL_FEATURE, numeric
 
 
 def category_counts(train: DataFrame, column: str = CATEGORICAL_FEATURE) -> DataFrame:
-    """Vocabulary table: value, training count and index (count descending, value ascending)."""
+    """Vocabulary table: value, training count and index (count descending, value ascending); written.
+
+    Values are sorted in ranges. Each task numbers its own range, starting
+    after all values of the ranges before it.
+    """
     counts = train.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_train"))
-    order = Window.orderBy(F.col("n_train").desc(), F.col(column).asc())
-    return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("int"))
+    numbered = counts.orderBy(F.col("n_train").desc(), F.col(column).asc()).withColumn("_id", F.monotonically_increasing_id())
+    store = new_run_dir(train.sparkSession, "vocabulary")
+    ranked = write_table(numbered, os.path.join(store, "ranked")).withColumn("_range", F.shiftright("_id", 33))
+    # One row per sorted range.
+    sizes = ranked.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("_range", before.alias("_start"))
+    index = (F.col("_start") + F.col("_id").bitwiseAND((1 << 33) - 1)).cast("int").alias("category_index")
+    return write_table(ranked.join(starts, "_range").select(column, "n_train", index), os.path.join(store, "indexed"))
 
 
 @dataclass(frozen=True)
@@ -71,41 +84,34 @@ class CategoryEncoding:
     """Fitted one-hot encoding of one categorical column; the last category is all zeros."""
 
     column: str
-    vocabulary: tuple[str, ...]
+    vocabulary: DataFrame
+    size: int
 
     @property
     def width(self) -> int:
-        return max(len(self.vocabulary) - 1, 0)
+        return max(self.size - 1, 0)
 
-    def index(self) -> Column:
-        expr = None
-        for i, v in enumerate(self.vocabulary):
-            hit = F.col(self.column) == F.lit(v)
-            expr = F.when(hit, F.lit(i)) if expr is None else expr.when(hit, F.lit(i))
-        return expr if expr is not None else F.lit(None).cast("int")
+    def known(self, rows: DataFrame) -> DataFrame:
+        """The rows whose category is in the vocabulary, with its ``category_index``."""
+        return rows.join(self.vocabulary.select(self.column, "category_index"), self.column)
 
-    def known(self) -> Column:
-        return F.col(self.column).isin(list(self.vocabulary)) if self.vocabulary else F.lit(False)
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.vocabulary.select(self.column), self.column, "left_anti")
 
     def one_hot(self) -> Column:
-        idx = self.index()
-        return F.array(*[F.when(idx == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(self.width)]).cast(
-            "array<double>"
-        )
+        """The block of a row that ``known`` returned."""
+        slots = F.sequence(F.lit(0), F.lit(self.width - 1)) if self.width else F.array().cast("array<int>")
+        return F.transform(slots, lambda i: (i == F.col("category_index")).cast("double"))
 
 
-def fit_category(train: DataFrame, column: str = CATEGORICAL_FEATURE, max_categories: int = 10_000) -> CategoryEncoding:
-    """Learn the vocabulary from training rows; refuses identifier-like columns."""
-    vocab = category_counts(train, column)
-    # One job; fetching one row past the bound proves the vocabulary is small enough.
-    rows = vocab.orderBy("category_index").select(column).limit(max_categories + 1).collect()
-    if len(rows) > max_categories:
-        raise ValueError(f"{column} has more than max_categories={max_categories} categories")
-    return CategoryEncoding(column, tuple(r[0] for r in rows))
+def fit_category(train: DataFrame, column: str = CATEGORICAL_FEATURE) -> CategoryEncoding:
+    """Learn the vocabulary from training rows."""
+    vocabulary = category_counts(train, column)
+    return CategoryEncoding(column, vocabulary, vocabulary.count())
 
 
 def feature_array(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATURES, null_as_nan: bool = False) -> Column:
-    """One-hot block followed by the numeric features as doubles."""
+    """One-hot block followed by the numeric features as doubles, for rows that ``known`` returned."""
     nums = []
     for c in numeric:
         x = F.col(c).cast("double")
@@ -113,22 +119,11 @@ def feature_array(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATU
     return F.concat(encoding.one_hot(), F.array(*nums))
 
 
-def slot_map(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATURES) -> list[tuple[int, str, str | None]]:
-    slots = [(i, encoding.column, encoding.vocabulary[i]) for i in range(encoding.width)]
-    slots += [(encoding.width + j, c, None) for j, c in enumerate(numeric)]
-    return slots
-
-
-def model_input(merged: DataFrame, encoding_from: str = "train", max_categories: int = 10_000):
-    """Keyed model input: complete rows, split, encoding fitted on train rows only.
-
-    Returns ``(model_input_df, encoding)``. Test rows whose category is not in
-    the training vocabulary are left out.
-    """
-    parts = with_split(merged.where(complete_rows(merged)))
-    encoding = fit_category(parts.where(F.col("part") == encoding_from), max_categories=max_categories)
-    out = parts.where(encoding.known()).select(
-        "user_id", "part", F.col("label").cast("int").alias("label"), CATEGORICAL_FEATURE,
-        feature_array(encoding).alias("features"),
+def slot_map(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    """``(slot, source_column, category)`` of every slot of the feature vector."""
+    flags = encoding.vocabulary.where(F.col("category_index") < encoding.width).select(
+        F.col("category_index").alias("slot"), F.lit(encoding.column).alias("source_column"), F.col(encoding.column).alias("category")
     )
-    return out, encoding
+    numbers = [(encoding.width + j, c, None) for j, c in enumerate(numeric)]
+    spark = encoding.vocabulary.sparkSession
+    return flags.unionByName(spark.createDataFrame(numbers, "slot int, source_column string, category string"))

@@ -1,4 +1,4 @@
-"""Equi-joins on a shared key, their audit, and a skew-safe join for hot keys."""
+"""Equi-joins on a shared key, their audit, and a join that splits frequent keys."""
 
 from __future__ import annotations
 
@@ -61,41 +61,23 @@ def joined_key_counts(left_counts: DataFrame, right_counts: DataFrame, key: str
     return lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("n"))
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys holding more than ``min_rows`` rows.
+def spread_join(left: DataFrame, right: DataFrame, key: str = "user_id", rows: int = 1_000) -> DataFrame:
+    """Inner equi-join that splits the pairs of a key over many tasks; the output is the plain join's.
 
-    There are at most ``rows / min_rows`` of them, which bounds the size of the
-    result whatever the data; callers may broadcast it.
+    Keys are counted on both sides. The rows of a key form a grid of left
+    pieces by right pieces of about ``rows`` rows each, and every cell is
+    joined on its own, so no task gets more than ``rows`` squared pairs of a
+    key, whichever side it is frequent on. Keys with one piece on each side
+    are joined as usual.
     """
-    return key_counts(df, key).where(F.col("n") > min_rows).select(key)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str = "user_id",
-    salts: int = 32,
-    min_rows: int = 100_000,
-    how: str = "inner",
-) -> DataFrame:
-    """Inner equi-join that spreads each hot key of ``left`` over ``salts`` tasks.
-
-    Left rows of a hot key get a salt from a hash of the whole row; the right
-    rows of that key are copied once per salt. Other keys keep salt 0 and join
-    as usual. The output is exactly the plain join's output.
-    """
-    hot = F.broadcast(hot_keys(left, key, min_rows).withColumn("_hot", F.lit(True)))
-    lh = left.join(hot, key, "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lsalted = lh.withColumn(
-        "_salt", F.when(F.col("_hot").isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0).cast("bigint"))
-    ).drop("_hot")
-    rh = right.join(hot, key, "left")
-    rsalted = rh.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
-            .otherwise(F.array(F.lit(0).cast("bigint")))
-        ),
-    ).drop("_hot")
-    return lsalted.join(rsalted, [key, "_salt"], how).drop("_salt")
+    pieces = key_counts(left, key, "_l").join(key_counts(right, key, "_r"), key)
+    pieces = pieces.select(key, *(F.ceil(F.col(c) / rows).cast("bigint").alias(c) for c in ("_l", "_r")))
+    split = pieces.where((F.col("_l") > 1) | (F.col("_r") > 1))
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        hashed = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1).cast("bigint")))
+        each = F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1).cast("bigint")) - 1)
+        cells = side.join(split, key, "left").withColumns({f"{own}_at": hashed, f"{other}_at": F.explode(each)})
+        return cells.drop("_l", "_r")
+
+    return placed(left, "_l", "_r").join(placed(right, "_r", "_l"), [key, "_l_at", "_r_at"]).drop("_l_at", "_r_at")

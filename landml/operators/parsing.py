@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landml.functions.keyed_text import KEYED_MARKERS, marker_value
-from landml.functions.profile_json import PROFILE_FIELDS, json_fields_raw, typed_value, whole_object, with_field_kinds
+from landml.functions.profile_json import PROFILE_FIELDS, json_fields_struct, typed_value, with_field_kinds
 from landml.functions.tab_labels import binary_label, first_field, second_field, tab_fields
 from landml.functions.text import file_date, is_blank, text_to_double, text_to_int_trunc
 
@@ -46,14 +46,14 @@ def with_profile_parse(lines: DataFrame) -> DataFrame:
     and each field's kind is computed once.
     """
     names = [name for name, _ in PROFILE_FIELDS]
-    df = expand_once(lines, {"_raw": json_fields_raw(F.col("value"), names)})
-    df = with_field_kinds(df.withColumn("_m", whole_object(F.col("_raw"), F.col("value"))), "_m", names)
+    df = expand_once(lines, {"_m": json_fields_struct(F.col("value"), names)})
+    df = with_field_kinds(df, "_m", names)
     ok = F.col("_m").isNotNull()
     typed = {"ok": ok}
     for name, dtype in PROFILE_FIELDS:
         typed[name] = F.when(ok, typed_value(F.col("_m")[name], F.col(f"_k_{name}"), name, dtype))
     typed["corrupt_record"] = F.when(~ok, F.col("value"))
-    return expand_once(df, typed).drop("_raw", "_m", *[f"_k_{n}" for n in names])
+    return expand_once(df, typed).drop("_m", *[f"_k_{n}" for n in names])
 
 
 def with_keyed_parse(lines: DataFrame) -> DataFrame:

@@ -1,32 +1,32 @@
 """Incremental ingest and upserts in arrival batches, resumable after a stop.
 
-Landing rows are consumed in batches of increasing ``arrived_at`` (fixed
-windows). For each batch and export the job:
-
-1. ingests the batch's lines into ``ingest_<source>/batch=<k>`` and bad lines
-   into ``quarantine/batch=<k>`` (appending only lines not already there, so a
-   half-written batch is completed, never duplicated);
-2. merges the batch's ingested lines into the previous committed current
-   table, writing ``current_<source>/v=<k>`` (a full replacement, so
-   repeating it is harmless);
-3. records the batch as done in ``progress/batch=<k>`` only after both steps.
-
-A restart reads the progress markers, skips committed batches and continues
-from the newest committed state. Every write is idempotent, so stopping at any
-point, inside a batch included, and restarting gives the same tables as one
-uninterrupted run.
+Landing rows are consumed in windows of ``arrived_at``. A window is open as
+long as lines may still land in it, so each commit records how many rows of
+each window it has seen. A window that has more rows by the next run is taken
+up again, and only its lines that no earlier commit has landed count as new.
+For each such window and export the job:
+
+1. lands the new lines in ``ingest_<source>/batch=<window>/commit=<n>`` and bad
+   ones in ``quarantine/batch=<window>/commit=<n>``;
+2. merges the new lines into the previous committed current table, writing
+   ``current_<source>/v=<n>``;
+3. records the commit in ``progress/commit=<n>`` only after both steps.
+
+Every write can be repeated, so stopping at any point, inside a batch included,
+and restarting gives the same tables as one uninterrupted run.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landml.plans.landing_jobs import land_source, upsert_batch
 from landml.plans.workspace import new_run_dir, read_if_exists
-from landml.sources.landing import SOURCES, read_lines
+from landml.sources.landing import LINE_KEY, SOURCES, read_lines
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -39,49 +39,66 @@ def arrival_batch(window_days: int) -> F.Column:
     return F.floor(F.unix_micros("arrived_at") / F.lit(window_days * _MICROS_PER_DAY)).cast("bigint")
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[int]:
+def committed(spark: SparkSession, store: str) -> tuple[int, dict[tuple[int, str], int]]:
+    """The last commit's number (0 for none), and the rows seen per window and export."""
     progress = read_if_exists(spark, os.path.join(store, "progress"))
     if progress is None:
-        return []
-    # One small marker row per committed batch.
-    return sorted(r["batch"] for r in progress.select("batch").distinct().collect())
+        return 0, {}
+    # One small row per commit, window and export: bounded by the time span and the number of runs.
+    rows = progress.select("commit", "batch", "source", "n_rows").collect()
+    seen = {(r["batch"], r["source"]): r["n_rows"] for r in sorted(rows, key=lambda r: r["commit"])}
+    return max(r["commit"] for r in rows), seen
 
 
-def pending_batches(spark: SparkSession, data_dir: str, window_days: int) -> list[int]:
-    keys = None
-    for s in SOURCES:
-        k = read_lines(spark, data_dir, s).select(arrival_batch(window_days).alias("batch")).distinct()
-        keys = k if keys is None else keys.union(k)
-    # One row per arrival window: bounded by the time span, not the data volume.
-    return sorted(r["batch"] for r in keys.distinct().collect())
+def landed_rows(spark: SparkSession, data_dir: str, window_days: int) -> dict[tuple[int, str], int]:
+    """Rows per arrival window and export in the landing tables."""
+    parts = [read_lines(spark, data_dir, s).select(arrival_batch(window_days).alias("batch"), F.lit(s).alias("source")) for s in SOURCES]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("batch", "source").agg(F.count(F.lit(1)).alias("n_rows"))
+    return {(r["batch"], r["source"]): r["n_rows"] for r in counts.collect()}
+
+
+def window_lines(spark: SparkSession, data_dir: str, source: str, batch: int, window_days: int) -> DataFrame:
+    """Lines that arrived in a window; plain bounds let the scan skip other row groups."""
+    start, end = (F.timestamp_micros(F.lit(k * window_days * _MICROS_PER_DAY)) for k in (batch, batch + 1))
+    return read_lines(spark, data_dir, source).where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+
+
+def without_landed(lines: DataFrame, store: str, source: str, batch: int, commit: int) -> DataFrame:
+    """The lines of a window that no earlier commit has landed, typed or in the quarantine."""
+    for table, mine in ((f"ingest_{source}", F.lit(True)), ("quarantine", F.col("source") == source)):
+        earlier = read_if_exists(lines.sparkSession, os.path.join(store, table))
+        if earlier is not None:
+            keys = earlier.where(mine & (F.col("batch") == batch) & (F.col("commit") < commit)).select(*LINE_KEY)
+            lines = lines.join(keys, LINE_KEY, "left_anti")
+    return lines
 
 
 def run_incremental(
     spark: SparkSession, data_dir: str, store: str, window_days: int = 30, stop_at: tuple | None = None
 ) -> dict[str, DataFrame]:
-    """Consume all arrival batches not yet committed in ``store``; returns the current tables.
+    """Consume all lines that no commit in ``store`` covers; returns the current tables.
 
     ``stop_at=(batch, source, step)`` raises ``StopRequested`` at that point,
     where step is 'ingested' or 'upserted'; used to drill restarts.
     """
-    done = committed_batches(spark, store)
-    last = done[-1] if done else None
-    for k in pending_batches(spark, data_dir, window_days):
-        if k in done:
-            continue
+    last, seen = committed(spark, store)
+    now = landed_rows(spark, data_dir, window_days)
+    for batch in sorted({b for (b, s), n in now.items() if n != seen.get((b, s))}):
+        commit = last + 1
         for s in SOURCES:
-            lines = read_lines(spark, data_dir, s).where(arrival_batch(window_days) == k)
-            batch_rows = land_source(spark, lines, s, store, partition=f"batch={k}")
-            if stop_at == (k, s, "ingested"):
-                raise StopRequested(f"stopped in batch {k} after ingesting {s}")
-            prev = os.path.join(store, f"current_{s}", f"v={last}") if last is not None else None
-            upsert_batch(spark, store, s, batch_rows, k, previous=prev)
-            if stop_at == (k, s, "upserted"):
-                raise StopRequested(f"stopped in batch {k} after the {s} upsert")
-        spark.createDataFrame([(k,)], "batch bigint").write.mode("overwrite").parquet(
-            os.path.join(store, "progress", f"batch={k}")
-        )
-        last = k
+            lines = window_lines(spark, data_dir, s, batch, window_days)
+            new = without_landed(lines, store, s, batch, commit)
+            rows = land_source(spark, new, s, store, partition=f"batch={batch}/commit={commit}")
+            if stop_at == (batch, s, "ingested"):
+                raise StopRequested(f"stopped in batch {batch} after ingesting {s}")
+            previous = os.path.join(store, f"current_{s}", f"v={last}") if last else None
+            upsert_batch(spark, store, s, rows, commit, previous=previous)
+            if stop_at == (batch, s, "upserted"):
+                raise StopRequested(f"stopped in batch {batch} after the {s} upsert")
+        rows = [(batch, s, now.get((batch, s), 0)) for s in SOURCES]
+        progress = spark.createDataFrame(rows, "batch bigint, source string, n_rows bigint")
+        progress.write.mode("overwrite").parquet(os.path.join(store, "progress", f"commit={commit}"))
+        last = commit
     return {s: spark.read.parquet(os.path.join(store, f"current_{s}", f"v={last}")) for s in SOURCES}
 
 

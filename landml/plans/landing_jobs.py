@@ -20,7 +20,7 @@ from landml.operators.ingest import (
     quarantine_rows,
     union_sources,
 )
-from landml.operators.joins import audit_counts, joined_key_counts, key_counts, salted_join
+from landml.operators.joins import audit_counts, joined_key_counts, key_counts, spread_join
 from landml.operators.parsing import (
     nonblank,
     with_keyed_doubles,
@@ -144,24 +144,25 @@ def land_source(spark: SparkSession, lines: DataFrame, source: str, store: str,
     return spark.read.parquet(typed_path)
 
 
-def _land(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    store = new_run_dir(spark, f"ingest-{source}")
+def _land(spark: SparkSession, data_dir: str, source: str, store: str | None) -> DataFrame:
+    """Land one export; with a ``store`` of an earlier run, only lines that it lacks are written."""
+    store = store or new_run_dir(spark, f"ingest-{source}")
     return land_source(spark, read_lines(spark, data_dir, source), source, store)
 
 
-def ingest_profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_profile_json(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Typed table of usable profile lines (bad lines go to the quarantine)."""
-    return _land(spark, data_dir, "profile")
+    return _land(spark, data_dir, "profile", store)
 
 
-def ingest_keyed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_keyed_features(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Typed table of usable key=value lines (lines without a user_id go to the quarantine)."""
-    return _land(spark, data_dir, "keyed")
+    return _land(spark, data_dir, "keyed", store)
 
 
-def ingest_tab_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_tab_labels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Typed table of valid 0/1 labels (bad label lines go to the quarantine)."""
-    return _land(spark, data_dir, "label")
+    return _land(spark, data_dir, "label", store)
 
 
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     for source in SOURCES:
         cls = classify_lines(read_lines(spark, data_dir, source), source)
         append_new(one_per_line(quarantine_rows(cls)), path, QUARANTINE_KEY)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("source", "file_name", "line_no", "arrived_at", "value", "reason")
 
 
 CURRENT_OUT = {
@@ -195,26 +196,27 @@ def upsert_batch(
     return write_table(state, os.path.join(store, f"current_{source}", f"v={version}"))
 
 
-def _upsert(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    store = new_run_dir(spark, f"upsert-{source}")
+def _upsert(spark: SparkSession, data_dir: str, source: str, store: str | None) -> DataFrame:
+    """Current rows over all lines landed in ``store`` so far; each line counts once, however often the job runs."""
+    store = store or new_run_dir(spark, f"upsert-{source}")
     ingested = land_source(spark, read_lines(spark, data_dir, source), source, store)
     state = upsert_batch(spark, store, source, ingested, 1)
     return state.select(*CURRENT_OUT[source])
 
 
-def upsert_current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One current profile per user: the newest usable line, with its line count."""
-    return _upsert(spark, data_dir, "profile")
+    return _upsert(spark, data_dir, "profile", store)
 
 
-def upsert_current_keyed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_keyed_features(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One current feature_9/feature_10 pair per user from the key=value export."""
-    return _upsert(spark, data_dir, "keyed")
+    return _upsert(spark, data_dir, "keyed", store)
 
 
-def upsert_current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_labels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One current valid 0/1 label per user; later corrections replace earlier labels."""
-    return _upsert(spark, data_dir, "label")
+    return _upsert(spark, data_dir, "label", store)
 
 
 # ---- joins and their audit -----------------------------------------------------------------
@@ -263,10 +265,16 @@ def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.merged(spark, data_dir).select("user_id", *ordered)
 
 
+def _written(spark: SparkSession, job: str, *tables: DataFrame) -> list[DataFrame]:
+    """Tables that are read more than once, written first so that each export is parsed once."""
+    store = new_run_dir(spark, job)
+    return [write_table(t, os.path.join(store, str(k))) for k, t in enumerate(tables)]
+
+
 def join_features_on_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable profile line paired with every usable key=value line of the same user.
 
-    Hot keys (such as a sentinel user) are spread over many tasks by salting.
+    The pairs of a frequent user, on either side, are spread over many tasks.
     """
     left = P.ingested(spark, data_dir, "profile").select(
         "user_id", F.col("file_name").alias("profile_file_name"),
@@ -276,7 +284,7 @@ def join_features_on_user(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", F.col("file_name").alias("keyed_file_name"),
         F.col("line_no").alias("keyed_line_no"), "feature_9",
     )
-    joined = salted_join(left, right, "user_id")
+    joined = spread_join(*_written(spark, "features", left, right))
     return joined.select(
         "user_id", "profile_file_name", "profile_line_no", "keyed_file_name", "keyed_line_no", "feature_1", "feature_9"
     )
@@ -295,7 +303,8 @@ def merge_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     label = P.ingested(spark, data_dir, "label").select(
         "user_id", F.col("file_name").alias("label_file_name"), F.col("line_no").alias("label_line_no"), "label",
     )
-    out = salted_join(salted_join(prof, keyed, "user_id"), label, "user_id")
+    prof, keyed, label = _written(spark, "lines", prof, keyed, label)
+    out = spread_join(spread_join(prof, keyed), label)
     return out.select(
         "user_id", "profile_file_name", "profile_line_no", "keyed_file_name", "keyed_line_no",
         "label_file_name", "label_line_no", *[f"feature_{i}" for i in range(1, 11)], "label",
@@ -325,7 +334,7 @@ def dedupe_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     cols = ["source", "file_name", "line_no", "arrived_at", "value", "n_copies"]
     out = union_sources(frames, cols)
-    return write_table(out.repartition("source"), os.path.join(store, "distinct_lines"))
+    return write_table(out, os.path.join(store, "distinct_lines"))
 
 
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from landml.operators.features import (
     CATEGORICAL_FEATURE,
     NUMERIC_FEATURES,
     CategoryEncoding,
-    category_counts,
     complete_rows,
     feature_array,
     fit_category,
@@ -28,7 +27,7 @@ from landml.operators.features import (
     with_folds,
     with_split,
 )
-from landml.operators.metrics import confusion_metrics, roc_auc as auc_of, roc_auc_binned
+from landml.operators.metrics import calibration, confusion_metrics, roc_auc as auc_of, roc_auc_binned
 from landml.operators.models import (
     ESTIMATORS,
     MODEL_NAMES,
@@ -43,6 +42,7 @@ from landml.operators.models import (
 )
 from landml.operators.tuning import fold_metrics, fold_predictions, grid
 from landml.plans import pipeline as P
+from landml.plans.landing_jobs import merge_sources
 from landml.plans.workspace import new_run_dir, write_table
 
 MODEL_INPUT_COLUMNS = ["user_id", "part", "label", CATEGORICAL_FEATURE, "features"]
@@ -65,13 +65,14 @@ class ModelData:
         return self.rows.where(F.col("part") == "test")
 
 
-def build_model_data(spark: SparkSession, data_dir: str, job: str = "model") -> ModelData:
-    """Merge, keep complete rows, split by key hash, fit the encoding on train rows, write."""
+def build_model_data(spark: SparkSession, data_dir: str, job: str = "model", merged: DataFrame | None = None) -> ModelData:
+    """Merge (unless ``merged`` is given), keep complete rows, split by key hash, fit the encoding on train rows, write."""
     store = new_run_dir(spark, job)
-    merged = write_table(P.merged(spark, data_dir), os.path.join(store, "merged"))
+    if merged is None:
+        merged = write_table(P.merged(spark, data_dir), os.path.join(store, "merged"))
     parts = with_split(merged.where(complete_rows(merged)))
     encoding = fit_category(parts.where(F.col("part") == "train"))
-    rows = parts.where(encoding.known()).select(
+    rows = encoding.known(parts).select(
         "user_id", "part", F.col("label").cast("int").alias("label"), CATEGORICAL_FEATURE,
         feature_array(encoding).alias("features"), *NUMERIC_FEATURES,
     )
@@ -102,23 +103,21 @@ def _complete_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cate
 def assign_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation fold (0-4) of every training user of the model input."""
     parts, encoding = _complete_parts(spark, data_dir)
-    train = parts.where((F.col("part") == "train") & encoding.known())
+    train = encoding.known(parts.where(F.col("part") == "train"))
     return with_folds(train).select("user_id", "fold")
 
 
 def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """feature_2 vocabulary of the training part: most frequent value gets index 0."""
-    parts, _ = _complete_parts(spark, data_dir)
-    return category_counts(parts.where(F.col("part") == "train")).select(
-        CATEGORICAL_FEATURE, "n_train", "category_index"
-    )
+    _, encoding = _complete_parts(spark, data_dir)
+    return encoding.vocabulary.select(CATEGORICAL_FEATURE, "n_train", "category_index")
 
 
 def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model-input user's category index and one-hot block (last category all zeros)."""
     parts, encoding = _complete_parts(spark, data_dir)
-    return parts.where(encoding.known()).select(
-        "user_id", CATEGORICAL_FEATURE, encoding.index().alias("category_index"), encoding.one_hot().alias("one_hot")
+    return encoding.known(parts).select(
+        "user_id", CATEGORICAL_FEATURE, "category_index", encoding.one_hot().alias("one_hot")
     )
 
 
@@ -131,7 +130,7 @@ def assemble_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in NUMERIC_FEATURES:
         x = F.col(c).cast("double")
         invalid = invalid | x.isNull() | F.isnan(x)
-    return merged.where(encoding.known()).select(
+    return encoding.known(merged).select(
         "user_id", feature_array(encoding, null_as_nan=True).alias("features"), invalid.alias("has_invalid")
     )
 
@@ -139,13 +138,13 @@ def assemble_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name of every slot of the feature vector: the flagged category or the numeric column."""
     _, encoding = _complete_parts(spark, data_dir)
-    return spark.createDataFrame(slot_map(encoding), "slot int, source_column string, category string")
+    return slot_map(encoding)
 
 
 def unseen_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete test users left out because their feature_2 never occurs in training rows."""
     parts, encoding = _complete_parts(spark, data_dir)
-    return parts.where((F.col("part") == "test") & ~encoding.known()).select(
+    return encoding.unknown(parts.where(F.col("part") == "test")).select(
         "user_id", CATEGORICAL_FEATURE, F.col("label").cast("int").alias("label")
     )
 
@@ -153,7 +152,7 @@ def unseen_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and class share per part and label of the model input."""
     parts, encoding = _complete_parts(spark, data_dir)
-    rows = parts.where(encoding.known())
+    rows = encoding.known(parts)
     by = rows.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n"))
     totals = rows.groupBy("part").agg(F.count(F.lit(1)).alias("part_rows"))
     # One row per part: two rows at most.
@@ -165,7 +164,7 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input split 80/20 by a seeded per-row random draw (seed 7), ignoring the key."""
     parts, encoding = _complete_parts(spark, data_dir)
-    rows = parts.where(encoding.known()).select("user_id", F.col("label").cast("int").alias("label"))
+    rows = encoding.known(parts).select("user_id", F.col("label").cast("int").alias("label"))
     return random_split_parts(rows, (0.8, 0.2), 7).select("user_id", "part", "label")
 
 
@@ -174,7 +173,7 @@ def random_split_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     parts, encoding = _complete_parts(spark, data_dir)
-    return parts.where((F.col("part") == "test") & encoding.known())
+    return encoding.known(parts.where(F.col("part") == "test"))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,9 +275,24 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, os.path.join(data.store, "predictions"))
 
 
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed positive rate per score decile of each model on the test part."""
+    return calibration(score_test_rows(spark, data_dir))
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each feature slot in what the splits of the forest and the boosted trees achieve."""
+    data = build_model_data(spark, data_dir, "importance")
+    # One number per slot and model; the fitted models hold them on the driver.
+    models = _fit_all(data, ["forest", "boosted"])
+    rows = [(name, k, float(v)) for name, m in models.items() for k, v in enumerate(m.featureImportances.toArray())]
+    shares = spark.createDataFrame(rows, "model string, slot int, importance double")
+    return shares.join(slot_map(data.encoding), "slot").select("model", "slot", "source_column", "category", "importance")
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: raw lines to test metrics of four classifiers on one keyed 80/20 split."""
-    data = build_model_data(spark, data_dir, "compare")
+    data = build_model_data(spark, data_dir, "compare", merge_sources(spark, data_dir))
     models = _fit_all(data, MODEL_NAMES)
     scored = write_table(_scored_test(data, models), os.path.join(data.store, "predictions"))
     counts = data.rows.groupBy().agg(
@@ -359,7 +373,7 @@ def score_unlabelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = P.current_values(spark, data_dir, "keyed")
     labels = P.current_values(spark, data_dir, "label").select("user_id")
     candidates = profile.join(keyed, "user_id").join(labels, "user_id", "left_anti")
-    usable = candidates.where(complete_rows(candidates) & data.encoding.known()).select(
+    usable = data.encoding.known(candidates.where(complete_rows(candidates))).select(
         "user_id", feature_array(data.encoding).alias("features"), F.lit(0).alias("label")
     )
     scored = score(model, usable, ["user_id"])

@@ -9,7 +9,6 @@ that count lines first collapse repeated deliveries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landml.functions.profile_json import PROFILE_FEATURES
 from landml.operators.ingest import ingest_rows
@@ -72,7 +71,3 @@ def merge_current(profile: DataFrame, keyed: DataFrame, label: DataFrame) -> Dat
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table: one row per user present in all three current sets."""
     return merge_current(*(current_values(spark, data_dir, s) for s in SOURCES))
-
-
-def line_ids(df: DataFrame, prefix: str) -> list:
-    return [F.col("file_name").alias(f"{prefix}_file_name"), F.col("line_no").alias(f"{prefix}_line_no")]

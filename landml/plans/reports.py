@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from landml.operators.profiling import (
 )
 from landml.operators.quality import label_disagreements, lines_per_user, top_keys
 from landml.plans import pipeline as P
+from landml.plans.workspace import new_run_dir, write_table
 from landml.sources.landing import LANDING_TABLES, SOURCES, one_per_line, read_column_specs, read_lines
 
 NUMERIC = ["feature_1", "feature_3", "feature_4", "feature_5", "feature_6", "feature_7", "feature_8", "feature_9",
@@ -28,8 +31,12 @@ NUMERIC = ["feature_1", "feature_3", "feature_4", "feature_5", "feature_6", "fea
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the three landing tables (repeats included) and of the merged table."""
+    return _shapes(spark, data_dir, P.merged(spark, data_dir))
+
+
+def _shapes(spark: SparkSession, data_dir: str, merged: DataFrame) -> DataFrame:
     frames = [shape(read_lines(spark, data_dir, s), LANDING_TABLES[s]) for s in SOURCES]
-    frames.append(shape(P.merged(spark, data_dir), "merged"))
+    frames.append(shape(merged, "merged"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -58,9 +65,16 @@ def numeric_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_merged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass profile of every merged column but the key: nulls, NaNs, counts and statistics."""
-    merged = P.merged(spark, data_dir).drop("user_id")
-    return column_profile(merged, NUMERIC, ["feature_2", "label"])
+    """Profile of every merged column but the key: nulls, NaNs, counts and statistics.
+
+    The profile is written, with the reports ``class_balance`` and
+    ``table_shape`` of the same merged table beside it.
+    """
+    store = new_run_dir(spark, "profile")
+    merged = write_table(P.merged(spark, data_dir), os.path.join(store, "merged"))
+    write_table(balance(merged, "label"), os.path.join(store, "class_balance"))
+    write_table(_shapes(spark, data_dir, merged), os.path.join(store, "table_shape"))
+    return write_table(column_profile(merged.drop("user_id"), NUMERIC, ["feature_2", "label"]), os.path.join(store, "columns"))
 
 
 def distinct_column_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,9 +29,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other error is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -51,7 +53,3 @@ def append_new(df: DataFrame, path: str, key: list[str]) -> None:
     existing = read_if_exists(df.sparkSession, path)
     new = df if existing is None else df.join(existing.select(*key), key, "left_anti")
     new.write.mode("append").parquet(path)
-
-
-def row_count(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

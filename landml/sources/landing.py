@@ -28,21 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than task slots before CPU-heavy parsing.
-
-    Large inputs have many splits and are left alone (no extra shuffle); a
-    small single-file table would otherwise be parsed by one task.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Stored rows of one export's landing table, repeats included."""
-    return spread_if_narrow(read_table(spark, data_dir, LANDING_TABLES[source]).select(*LINE_COLUMNS))
+    return read_table(spark, data_dir, LANDING_TABLES[source]).select(*LINE_COLUMNS)
 
 
 def read_column_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,27 +40,20 @@ def read_column_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_per_line(rows: DataFrame, count_copies: bool = False) -> DataFrame:
     """Keep one row per (file_name, line_no) of rows derived from stored lines.
 
-    Copies of a line are identical, so any copy stands for the line. Parsing
-    before this step keeps the parse in the scan stage; the aggregation is
-    partial, so repeats collapse before the shuffle.
+    Copies of a line are identical, so grouping by all columns gives one row
+    per line, by hash and without a sort. Parsing before this step keeps the
+    parse in the scan stage, and repeats collapse before the shuffle. JSON
+    variants cannot be grouped; with these, any copy stands for the line.
     """
     others = [c for c in rows.columns if c not in LINE_KEY]
-    aggs = [F.any_value(F.struct(*others)).alias("_r")]
-    if count_copies:
-        aggs.append(F.count(F.lit(1)).alias("n_copies"))
-    out = rows.groupBy(*LINE_KEY).agg(*aggs)
+    copies = [F.count(F.lit(1)).alias("n_copies")]
+    if not any("variant" in t for _, t in rows.dtypes):
+        out = rows.groupBy(*LINE_KEY, *others).agg(*copies)
+        return out if count_copies else out.drop("n_copies")
+    out = rows.groupBy(*LINE_KEY).agg(F.any_value(F.struct(*others)).alias("_r"), *copies)
     return out.select(*LINE_KEY, *[F.col("_r")[c].alias(c) for c in others], *(["n_copies"] if count_copies else []))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no) with ``n_copies``, the number of stored copies.
-
-    Copies of a line are identical, so any copy's ``arrived_at`` and ``value``
-    stand for the line. The aggregation is partial on the map side, so repeated
-    deliveries collapse before the shuffle.
-    """
-    return lines.groupBy(*LINE_KEY).agg(
-        F.any_value("arrived_at").alias("arrived_at"),
-        F.any_value("value").alias("value"),
-        F.count(F.lit(1)).alias("n_copies"),
-    )
+    """One row per (file_name, line_no) with ``n_copies``, the number of stored copies."""
+    return one_per_line(lines.select(*LINE_COLUMNS), count_copies=True)

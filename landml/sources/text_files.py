@@ -28,9 +28,9 @@ def write_delivered_files(lines: DataFrame, path: str, partition_columns=("sourc
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files one record per line with the partition columns and a 1-based ``line_no``.
 
-    Line endings (LF, CRLF, CR) are removed by the text reader.
+    A line ends at a line feed; one carriage return before it belongs to the ending.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").withColumn("value", F.regexp_replace("value", r"\r\z", "")).select(
         "*",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
@@ -39,8 +39,7 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("_path", "_start").agg(F.min("_rid").alias("_rid0"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per input split: bounded by the number of splits, not by the data.
-    numbered = raw.join(F.broadcast(offsets), ["_path", "_start"])
+    numbered = raw.join(offsets, ["_path", "_start"])
     line_no = (F.col("_offset") + F.col("_rid") - F.col("_rid0") + 1).cast("bigint")
     keep = [c for c in raw.columns if c not in ("value", "_path", "_start", "_rid")]
     return numbered.select(*keep, line_no.alias("line_no"), "value")

@@ -16,12 +16,10 @@ for large key counts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from landml.operators.ingest import quarantine_rows
 from landml.operators.parsing import classify_lines
@@ -34,14 +32,9 @@ LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, value str
 ORDER = ["file_date", "file_name", "line_no"]
 
 
-def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landing lines of one export as a stream over the Parquet files arriving in ``folder``."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-        .select(*LINE_COLUMNS)
-    )
+    return spark.readStream.schema(LINE_SCHEMA).parquet(folder).select(*LINE_COLUMNS)
 
 
 def _run(writer, name: str, work_dir: str) -> None:
@@ -54,12 +47,21 @@ def _run(writer, name: str, work_dir: str) -> None:
 
 
 def _quarantine(stream: DataFrame, work_dir: str, name: str) -> None:
-    """Append each bad line once to the quarantine table as it arrives."""
+    """Append each bad line once to the export's quarantine table as it arrives.
+
+    Every stream writes to a folder of its own: a folder's commit log counts
+    the batches of one stream, and would skip those of another.
+    """
     bad = quarantine_rows(stream).dropDuplicates(["source", "file_name", "line_no"])
-    _run(bad.writeStream.format("parquet").option("path", os.path.join(work_dir, "quarantine")).outputMode("append"),
+    _run(bad.writeStream.format("parquet").option("path", os.path.join(work_dir, "quarantine", name)).outputMode("append"),
          f"quarantine_{name}", work_dir)
 
 
+def read_quarantine(spark: SparkSession, work_dir: str, sources: list[str]) -> DataFrame:
+    """Bad lines that the streams of these exports have found so far."""
+    return reduce(DataFrame.unionByName, [spark.read.parquet(os.path.join(work_dir, "quarantine", s)) for s in sources])
+
+
 def _current_stream(classified: DataFrame, source: str) -> DataFrame:
     payload = ["file_name", "line_no", *ORDER[:1], *FEATURES_BY_SOURCE[source]]
     payload = list(dict.fromkeys(payload))
@@ -112,7 +114,7 @@ def stream_merge_sources(spark: SparkSession, landing_dirs: dict[str, str], work
                 "struct<" + ",".join(f"{c}:{_type(c)}" for c in cols) + ">"
             )
         parts.append(cls.select(*[v.alias(k) for k, v in row.items()]))
-        _quarantine(classify_lines(read_landing_stream(spark, folder), source), work_dir, f"merge_{source}")
+        _quarantine(classify_lines(read_landing_stream(spark, folder), source), work_dir, source)
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -153,48 +155,20 @@ def stream_line_quality(spark: SparkSession, landing_dirs: dict[str, str], work_
                       (F.col("n_lines") - F.col("n_blank") - F.col("n_valid")).alias("n_invalid"))
 
 
-_LABEL_STATE = "label int, file_date date, file_name string, line_no long"
-_DELTA = "label int, delta long"
-
-
-def _label_transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: when a newer valid line changes the current label, retract the old, add the new."""
-    best = state.get if state.exists else None
-    best_order = (best[1], best[2], best[3]) if best else None
-    new = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            order = (row.file_date, row.file_name, row.line_no)
-            if best_order is None or order > best_order:
-                best_order, new = order, (int(row.label), row.file_date, row.file_name, int(row.line_no))
-    if new is None:
-        return
-    deltas = []
-    if best is not None and best[0] != new[0]:
-        deltas += [(best[0], -1), (new[0], 1)]
-    elif best is None:
-        deltas.append((new[0], 1))
-    state.update(new)
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["label", "delta"])
-
-
 def stream_class_balance(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
-    """Class balance of current labels, with corrections moving a user between classes.
-
-    A stateful step per user emits +1/-1 moves between classes; a streaming sum
-    per label keeps the counts.
-    """
-    cls = classify_lines(read_landing_stream(spark, landing_dir), "label").where("is_valid")
-    rows = cls.select("user_id", "label", "file_date", "file_name", "line_no")
-    moves = rows.groupBy("user_id").applyInPandasWithState(
-        _label_transitions, _DELTA, _LABEL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    counts = moves.groupBy("label").agg(F.sum("delta").alias("n_users"))
-    changes = os.path.join(work_dir, "class_balance")
-    _run(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), "class_balance", work_dir)
-    cur = latest(spark, changes, ["label"]).where(F.col("n_users") > 0)
+    """Class balance of the current labels that the stream maintains; a correction moves its user to the other class."""
+    labels = stream_current(spark, landing_dir, work_dir, "label")
+    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
     # At most one row per class.
     total = F.sum("n_users").over(Window.partitionBy())
-    return cur.select(F.col("label").cast("int"), F.col("n_users").cast("bigint"),
-                      (F.col("n_users") / total).alias("fraction"))
+    return counts.select(F.col("label").cast("int"), "n_users", (F.col("n_users") / total).alias("fraction"))
+
+
+def stream_quarantine_counts(spark: SparkSession, landing_dirs: dict[str, str], work_dir: str) -> DataFrame:
+    """Distinct bad lines per export and reason, kept up to date while a delivery lands."""
+    parts = [quarantine_rows(classify_lines(read_landing_stream(spark, folder), source)) for source, folder in landing_dirs.items()]
+    lines = reduce(DataFrame.unionByName, parts).dropDuplicates(["source", "file_name", "line_no"])
+    counts = lines.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    changes = os.path.join(work_dir, "quarantine_counts")
+    _run(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), "quarantine_counts", work_dir)
+    return latest(spark, changes, ["source", "reason"]).select("source", "reason", "n_lines")

@@ -4,6 +4,10 @@ import os
 
 import pytest
 
+from landml.functions.tab_labels import tab_fields
+from landml.operators.joins import spread_join
+from landml.operators.parsing import with_profile_parse
+from landml.sources.text_files import read_delivered_files
 from landml.plans import landing_jobs as L
 from landml.plans.workspace import new_run_dir
 from landml.sources.landing import read_lines
@@ -153,15 +157,42 @@ def test_raw_joins_multiply(spark, data_dir):
     assert L.merge_all_lines(spark, data_dir).count() == pkl
 
 
-def test_salted_join_equals_plain_join(spark):
-    from landml.operators.joins import salted_join
-
-    # Made-up rows: one key far hotter than the rest.
-    left = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 1), (None, 2)], "k string, x int")
-    right = spark.createDataFrame([("hot", 10), ("hot", 11), ("a", 12), ("b", 13), (None, 14)], "k string, y int")
+def test_spread_join_equals_plain_join(spark):
+    # Made-up rows: one key frequent on the left, one on the right, one on both sides.
+    left = spark.createDataFrame([("l", i) for i in range(50)] + [("b", i) for i in range(20)] + [("r", 1), (None, 2)], "k string, x int")
+    right = spark.createDataFrame([("r", i) for i in range(40)] + [("b", i) for i in range(30)] + [("l", 1), ("o", 3), (None, 4)], "k string, y int")
     plain = sorted(left.join(right, "k").collect())
-    salted = sorted(salted_join(left, right, "k", salts=4, min_rows=5).collect())
-    assert salted == plain
+    spread = spread_join(left, right, "k", rows=7)
+    assert sorted(spread.collect()) == plain
+    assert spread_join(left, right, "k").columns == ["k", "x", "y"]
+
+
+def test_profile_lines_must_be_one_json_object(spark):
+    # Made-up lines, most of them broken on purpose.
+    good = ['{"user_id":"u1"}', ' {"user_id":"u1","feature_1":NaN} \r', '{"user_id":"u1","comment":"to Infinity: {}"}', "{}"]
+    bad = ['{"user_id":"u1"} {"x":1}', '{"user_id":"u1"}}', "{'user_id':'u1'}", '{"feature_1":Infinity}', '{"user_id":"a"},{"user_id":"b"}', '[{"a":1}]', "{bad"]
+    lines = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    ok = {r.value for r in with_profile_parse(lines).where("ok").collect()}
+    assert ok == set(good)
+
+
+def test_only_one_carriage_return_ends_a_label_line(spark):
+    got = spark.createDataFrame([("u1\t1\r\r",), ("u1\t1\r",)], "v string").select(tab_fields("v")[1]).collect()
+    assert [r[0] for r in got] == ["1\r", "1"]
+
+
+def test_delivered_files_end_lines_at_line_feeds_only(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"x\r\r\na\rb\r\n\nlast")
+    got = sorted((r.line_no, r.value) for r in read_delivered_files(spark, str(tmp_path)).collect())
+    assert got == [(1, "x\r"), (2, "a\rb"), (3, ""), (4, "last")]
+
+
+def test_landing_and_upserts_twice_change_nothing(spark, small_dir):
+    store = new_run_dir(spark, "test-twice")
+    first = sorted(map(tuple, L.upsert_current_labels(spark, small_dir, store).collect()))
+    n = L.ingest_tab_labels(spark, small_dir, store).count()
+    assert sorted(map(tuple, L.upsert_current_labels(spark, small_dir, store).collect())) == first
+    assert L.ingest_tab_labels(spark, small_dir, store).count() == n
 
 
 def test_read_text_lines_round_trip(spark, odd_dir):

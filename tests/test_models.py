@@ -16,7 +16,7 @@ def data(spark, small_dir):
 
 def test_model_input_shape(spark, data):
     rows = data.rows.select("user_id", "part", "features").collect()
-    width = len(data.encoding.vocabulary) - 1 + 9
+    width = data.encoding.width + 9
     assert all(len(r["features"]) == width for r in rows)
     assert len({r["user_id"] for r in rows}) == len(rows)
     train = {r["user_id"] for r in rows if r["part"] == "train"}

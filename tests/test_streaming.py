@@ -9,7 +9,7 @@ from landml.plans import landing_jobs as L
 from landml.plans import pipeline as P
 from landml.plans.incremental import StopRequested, arrival_batch, current_rows, run_incremental
 from landml.plans.workspace import new_run_dir
-from landml.sources.landing import read_lines
+from landml.sources.landing import LANDING_TABLES, read_lines
 from landml.streaming import jobs
 
 
@@ -42,8 +42,9 @@ def test_stream_current_equals_batch(spark, odd_dir, source):
         got = jobs.stream_current(spark, folders[source], work, source)
     batch = {"profile": L.upsert_current_profiles, "label": L.upsert_current_labels}[source](spark, odd_dir)
     assert rows(got, ["user_id", "file_name", "line_no"]) == rows(batch, ["user_id", "file_name", "line_no"])
-    quarantine = spark.read.parquet(os.path.join(work, "quarantine"))
-    assert quarantine.count() == quarantine.select("file_name", "line_no").distinct().count()
+    bad = L.quarantine_invalid_lines(spark, odd_dir).where(F.col("source") == source)
+    key = ["source", "file_name", "line_no", "reason"]
+    assert rows(jobs.read_quarantine(spark, work, [source]), key) == rows(bad, key)
 
 
 def test_stream_merge_and_quality_equal_batch(spark, odd_dir):
@@ -54,6 +55,12 @@ def test_stream_merge_and_quality_equal_batch(spark, odd_dir):
         wave()
         merged = jobs.stream_merge_sources(spark, folders, work)
     cols = P.MERGED_COLUMNS
+    bad = L.quarantine_invalid_lines(spark, odd_dir)
+    key = ["source", "file_name", "line_no", "reason"]
+    assert rows(jobs.read_quarantine(spark, work, sources), key) == rows(bad, key)
+    counts = jobs.stream_quarantine_counts(spark, folders, os.path.join(work, "counts"))
+    expected = bad.groupBy("source", "reason").agg(F.count("*").alias("n_lines"))
+    assert rows(counts, ["source", "reason", "n_lines"]) == rows(expected, ["source", "reason", "n_lines"])
     assert merged.count() == P.merged(spark, odd_dir).count()
     joined = merged.alias("s").join(P.merged(spark, odd_dir).alias("b"), "user_id")
     diff = joined.where(" OR ".join(f"NOT (s.{c} <=> b.{c})" for c in cols if c != "user_id"))
@@ -95,3 +102,20 @@ def test_resume_after_stop_equals_single_run(spark, small_dir):
     batch_labels = L.upsert_current_labels(spark, small_dir)
     got_labels = resumed.where("source = 'label'")
     assert rows(got_labels, ["user_id", "file_name", "line_no"]) == rows(batch_labels, ["user_id", "file_name", "line_no"])
+
+
+def test_lines_that_land_in_a_committed_window_are_taken_up(spark, small_dir):
+    """Half of every export's lines land after the first run, in the same arrival windows."""
+    folder = new_run_dir(spark, "test-grow")
+    store = new_run_dir(spark, "test-grow-store")
+    for part in (0, 1):
+        for source, table in LANDING_TABLES.items():
+            lines = read_lines(spark, small_dir, source).where(F.crc32("value") % 2 == part)
+            lines.write.mode("append").parquet(os.path.join(folder, f"{table}.parquet"))
+        grown = run_incremental(spark, folder, store)
+    again = run_incremental(spark, folder, store)
+    single = run_incremental(spark, small_dir, new_run_dir(spark, "test-grow-single"))
+    cols = ["user_id", "file_name", "line_no", "n_versions"]
+    for source in LANDING_TABLES:
+        assert rows(grown[source], cols) == rows(single[source], cols)
+        assert rows(again[source], cols) == rows(single[source], cols)
