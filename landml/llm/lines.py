@@ -53,7 +53,9 @@ def boilerplate_lines(rows: DataFrame, min_sites: int, folder: str) -> DataFrame
     seen = write_table(lines.join(often, "line", "left_semi"), os.path.join(folder, "frequent"))
     spread = spread_lines(seen.select("line", "site"), min_sites)
     first = seen.groupBy("line").agg(F.min(F.struct("row", "place")).alias("first"))
-    extra = seen.join(spread.join(first, "line"), "line").where(F.struct("row", "place") != F.col("first"))
+    # As a table, its size is known: Spark sends it to all tasks if it is small, and else splits a line that fills one.
+    shared = write_table(spread.join(first, "line"), os.path.join(folder, "shared"))
+    extra = seen.join(shared, "line").where(F.struct("row", "place") != F.col("first"))
     return extra.groupBy("row").agg(F.collect_set("place").alias("drop"))
 
 
