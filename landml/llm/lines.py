@@ -50,10 +50,11 @@ def boilerplate_lines(rows: DataFrame, min_sites: int, folder: str) -> DataFrame
     hashed = F.transform(text_lines(F.col("text")), lambda s: F.xxhash64(F.trim(F.regexp_replace(s, "\r", ""))))
     lines = rows.select("row", "site", F.posexplode(hashed).alias("place", "line")).where(F.col("line") != F.xxhash64(F.lit("")))
     often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites).select("line")
+    # Tables of known size: Spark sends them to all tasks if they are small, and else splits a line that fills one.
+    often = write_table(often, os.path.join(folder, "often"))
     seen = write_table(lines.join(often, "line", "left_semi"), os.path.join(folder, "frequent"))
     spread = spread_lines(seen.select("line", "site"), min_sites)
     first = seen.groupBy("line").agg(F.min(F.struct("row", "place")).alias("first"))
-    # As a table, its size is known: Spark sends it to all tasks if it is small, and else splits a line that fills one.
     shared = write_table(spread.join(first, "line"), os.path.join(folder, "shared"))
     extra = seen.join(shared, "line").where(F.struct("row", "place") != F.col("first"))
     return extra.groupBy("row").agg(F.collect_set("place").alias("drop"))
