@@ -4,8 +4,9 @@ Fingerprints are 64-bit majority votes over the hashes of word shingles. Equal
 fingerprints are one point. Points form a binary trie over their bits; the
 trie is joined with itself by walking pairs of nodes downwards together,
 adding up the bits in which they differ, and leaving a pair as soon as it
-exceeds the allowed distance. Spark cuts the trie into subtrees of bounded
-size and joins each pair of subtrees in a task of its own.
+exceeds the allowed distance. So that no pair of points spans two tasks, there
+is a trie for each of a few orders of the bits: near points share the leading
+bits in at least one of them, and Spark deals the subtrees below these to tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landml.llm.components import connected_components, local_roots
@@ -28,8 +29,8 @@ from landml.plans.workspace import new_run_dir, write_table
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SHINGLES_AT_ONCE = 1 << 16
-# Points of a subtree, on average; a task holds two subtrees.
-SUBTREE = 1 << 15
+# Points that a task joins, on average.
+SUBTREE = 1 << 14
 # Pairs of nodes, and pairs of points, that a task looks at together.
 NODE_PAIRS = 1 << 18
 SMALL = 32
@@ -86,35 +87,33 @@ class Trie:
         return np.where(one_only, -1, first), np.where(one_only | (last > first), last, -1)
 
 
-def trie_join(a: np.ndarray, b: np.ndarray | None, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of points of ``a`` and ``b`` (or of ``a`` alone) that differ in at most ``distance`` bits, in blocks."""
-    one = Trie(a)
-    two = one if b is None else Trie(b)
-    zero = np.zeros(1, np.int64)
-    stack = [(0, zero, zero, np.zeros(1, np.int8))]
+def trie_join(fps: np.ndarray, distance: int, equal: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of sorted distinct ``fps`` that agree in the first ``equal`` bits and differ in at most ``distance``, in blocks."""
+    trie = Trie(fps)
+    tops = np.arange(len(trie.level(equal)[1]) - 1)
+    stack = [(equal, tops, tops, np.zeros(len(tops), np.int8))]
     while stack:
         depth, x, y, differ = stack.pop()
         if len(x) > NODE_PAIRS:
             half = len(x) // 2
             stack += [(depth, x[:half], y[:half], differ[:half]), (depth, x[half:], y[half:], differ[half:])]
             continue
-        xs, ys = one.level(depth)[1], two.level(depth)[1]
-        size = (xs[x + 1] - xs[x]) * (ys[y + 1] - ys[y])
+        starts = trie.level(depth)[1]
+        size = (starts[x + 1] - starts[x]) * (starts[y + 1] - starts[y])
         leaf = (size <= SMALL) | (depth == 64)
         if leaf.any():
-            yield from _points(one, two, xs[x[leaf]], xs[x[leaf] + 1], ys[y[leaf]], ys[y[leaf] + 1], distance)
+            yield from _points(fps, starts[x[leaf]], starts[x[leaf] + 1], starts[y[leaf]], starts[y[leaf] + 1], distance)
             x, y, differ = x[~leaf], y[~leaf], differ[~leaf]
         if not len(x):
             continue
-        x0, x1 = one.children(x, depth)
-        y0, y1 = two.children(y, depth)
-        turned = (x1, y0, 1) if b is not None else (np.where(x == y, -1, x1), y0, 1)
-        below = [(p, q, differ + d) for p, q, d in ((x0, y0, 0), (x1, y1, 0), (x0, y1, 1), turned)]
+        x0, x1 = trie.children(x, depth)
+        y0, y1 = trie.children(y, depth)
+        below = [(x0, y0, differ), (x1, y1, differ), (x0, y1, differ + 1), (np.where(x == y, -1, x1), y0, differ + 1)]
         keep = [(p >= 0) & (q >= 0) & (d <= distance) for p, q, d in below]
         stack.append((depth + 1, *(np.concatenate([part[i][k] for part, k in zip(below, keep, strict=True)]) for i in range(3))))
 
 
-def _points(one: Trie, two: Trie, x: np.ndarray, x_end: np.ndarray, y: np.ndarray, y_end: np.ndarray, distance: int):
+def _points(fps: np.ndarray, x: np.ndarray, x_end: np.ndarray, y: np.ndarray, y_end: np.ndarray, distance: int):
     """Compares the points below small pairs of nodes bit by bit."""
     width = y_end - y
     total = np.cumsum((x_end - x) * width)
@@ -126,43 +125,60 @@ def _points(one: Trie, two: Trie, x: np.ndarray, x_end: np.ndarray, y: np.ndarra
         k = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         w = np.repeat(width[part], n)
         i, j = np.repeat(x[part], n) + k // w, np.repeat(y[part], n) + k % w
-        near = np.bitwise_count(one.fps[i] ^ two.fps[j]) <= distance
+        near = np.bitwise_count(fps[i] ^ fps[j]) <= distance
         yield i[near], j[near]
         start = end
 
 
+def bit_orders(distance: int, tasks: int) -> tuple[list[list[tuple[int, int]]], int]:
+    """Orders of the 64 bits, each as blocks ``(first bit, width)``, and how many leading bits near points share in one of them.
+
+    ``distance`` differing bits leave all but ``distance`` blocks intact. Each
+    choice of intact blocks leads one order. There are as few blocks as leave
+    enough shared bits to tell ``tasks`` subtrees apart.
+    """
+    n = next(n for n in range(max(2, distance + 1), 65) if 64 // n * (n - distance) >= math.log2(tasks))
+    edges = [64 * i // n for i in range(n + 1)]
+    blocks = [(a, b - a) for a, b in itertools.pairwise(edges)]
+    orders = [[*intact, *(b for b in blocks if b not in intact)] for intact in itertools.combinations(blocks, n - distance)]
+    return orders, 64 // n * (n - distance)
+
+
+def reordered(fp: Column, blocks: list[tuple[int, int]]) -> Column:
+    """The same bits with the given blocks one after the other."""
+    out, left = F.lit(0).cast("bigint"), 64
+    for first, width in blocks:
+        left -= width
+        bits = F.shiftrightunsigned(fp, 64 - first - width).bitwiseAND(F.lit((1 << width) - 1).cast("bigint"))
+        out = out.bitwiseOR(F.shiftleft(bits, left))
+    return out
+
+
 def link_fingerprints(points: DataFrame, distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect all points within ``distance`` bits; ``points`` holds distinct ``(fp, node)``.
 
-    The links span the same components as all near pairs do, but no task
-    returns more of them than it has points.
+    Every point goes to one subtree in each order of the bits, four in all for
+    a distance of 3 and up to two thousand million points. The links span the
+    same components as all near pairs do, but no task returns more of them
+    than it has points.
     """
-    n = points.count()
-    depth = max(0, math.ceil(math.log2(max(n, 1) / SUBTREE)))
-    masks = [sum(1 << i for i in bits) for k in range(distance + 1) for bits in itertools.combinations(range(depth), k)]
-    top = F.shiftrightunsigned("fp", 64 - depth) if depth else F.lit(0).cast("bigint")
-    other = F.explode(F.array(*(F.lit(m).cast("bigint") for m in masks)))
-    dealt = (
-        points.withColumn("mine", top)
-        .select("*", other.alias("mask"))
-        .select("fp", "node", "mine", F.least("mine", F.col("mine").bitwiseXOR(F.col("mask"))).alias("low"), "mask")
-    )
+    tasks = max(1, math.ceil(points.count() / SUBTREE))
+    orders, equal = bit_orders(distance, tasks)
+    tries = F.explode(F.array(*(F.struct(F.lit(k).alias("trie"), reordered(F.col("fp"), o).alias("bits")) for k, o in enumerate(orders))))
+    subtree = F.pmod(F.xxhash64(F.shiftrightunsigned("bits", 64 - equal)), F.lit(tasks)).alias("subtree")
+    dealt = points.select("node", tries.alias("t")).select("node", "t.*").select("*", subtree)
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:
-        fps, nodes = group["fp"].to_numpy().view(np.uint64), group["node"].to_numpy()
+        fps, nodes = group["bits"].to_numpy().view(np.uint64), group["node"].to_numpy()
         order = np.argsort(fps)
         fps, nodes = fps[order], nodes[order]
-        split = np.flatnonzero(group["mine"].to_numpy()[order] != group["low"].iloc[0])
-        cut = split[0] if len(split) else len(fps)
         roots = np.arange(len(fps))
-        same = group["mask"].iloc[0] == 0
-        if same or 0 < cut < len(fps):
-            for i, j in trie_join(fps if same else fps[:cut], None if same else fps[cut:], distance):
-                roots = local_roots(len(fps), i, j if same else j + cut, roots)
+        for i, j in trie_join(fps, distance, equal):
+            roots = local_roots(len(fps), i, j, roots)
         linked = roots != np.arange(len(fps))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[roots[linked]]})
 
-    return dealt.groupBy("low", "mask").applyInPandas(joined, "a bigint, b bigint")
+    return dealt.groupBy("trie", "subtree").applyInPandas(joined, "a bigint, b bigint")
 
 
 def group_rows(rows: DataFrame, words: int, distance: int) -> DataFrame:

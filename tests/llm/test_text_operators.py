@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import landml.llm.simhash as simhash_module
 from landml.llm.contamination import drop_contaminated, find_contamination
 from landml.llm.lines import drop_shared_lines
 from landml.llm.packing import pack
@@ -102,11 +103,23 @@ def test_trie_join_finds_all_near_pairs():
     base = random_.integers(0, 1 << 63, 300, dtype=np.uint64)
     near = base ^ (np.uint64(1) << random_.integers(0, 64, 300, dtype=np.uint64)) ^ (np.uint64(1) << np.uint64(5))
     fps = np.unique(np.r_[base, near])
-    got = {(min(a, b), max(a, b)) for i, j in trie_join(fps, None, 3) for a, b in zip(i, j, strict=True) if a != b}
+    got = {(min(a, b), max(a, b)) for i, j in trie_join(fps, 3) for a, b in zip(i, j, strict=True) if a != b}
     far = np.bitwise_count(fps[:, None] ^ fps[None, :])
     assert got == set(zip(*np.nonzero(np.triu(far <= 3, 1)), strict=True))
 
 
+@pytest.mark.parametrize("points_per_task", [16, 0.001])
+def test_links_connect_near_points_across_tasks(spark, monkeypatch, points_per_task):
+    monkeypatch.setattr(simhash_module, "SUBTREE", points_per_task)
+    random_ = random.Random(3)
+    fps = [random_.getrandbits(64) for _ in range(150)]
+    fps += [f ^ sum(1 << b for b in random_.sample(range(64), 1 + i % 4)) for i, f in enumerate(fps)]
+    near = [(a, b) for a, b in itertools.combinations(range(300), 2) if (fps[a] ^ fps[b]).bit_count() <= 3]
+    signed = [(f - (1 << 64) if f >> 63 else f, i) for i, f in enumerate(fps)]
+    found = simhash_module.link_fingerprints(spark.createDataFrame(signed, "fp bigint, node bigint"), 3).collect()
+    assert {(min(r), max(r)) for r in found} == set(near)
+
+
 def test_token_counts_equal_the_library(docs, rows, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
