@@ -98,10 +98,10 @@ class CategoryEncoding:
     def unknown(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.vocabulary.select(self.column), self.column, "left_anti")
 
-    def one_hot(self) -> Column:
-        """The block of a row that ``known`` returned."""
+    def one_hot(self, index: str = "category_index") -> Column:
+        """The block of a row that ``known`` returned; ``index`` names the column with its index."""
         slots = F.sequence(F.lit(0), F.lit(self.width - 1)) if self.width else F.array().cast("array<int>")
-        return F.transform(slots, lambda i: (i == F.col("category_index")).cast("double"))
+        return F.transform(slots, lambda i: (i == F.col(index)).cast("double"))
 
 
 def fit_category(train: DataFrame, column: str = CATEGORICAL_FEATURE) -> CategoryEncoding:
@@ -119,6 +119,28 @@ def feature_array(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATU
     return F.concat(encoding.one_hot(), F.array(*nums))
 
 
+def input_by_roles(rows: DataFrame, key: str, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """``(<key>, part, <label>, features)`` for columns named by the caller, cast by their role.
+
+    Categories are read as text, numbers as doubles, the label as an integer.
+    Rows with a missing or unreadable value, NaN included, are left out, and so
+    are test rows with a category that no train row has. ``features`` holds
+    one block per categorical column, with all zeros for its rarest value,
+    then the numbers, each in the order given.
+    """
+    roles = {c: F.col(c).cast("string") for c in categorical} | {c: F.col(c).try_cast("double") for c in numeric}
+    typed = rows.select(key, F.col(label).try_cast("int").alias(label), *(x.alias(c) for c, x in roles.items())).dropna()
+    parts = write_table(with_split(typed, key), os.path.join(new_run_dir(rows.sparkSession, "roles"), "typed"))
+    train = parts.where(F.col("part") == "train")
+    blocks = []
+    for k, column in enumerate(categorical):
+        encoding = fit_category(train, column)
+        parts = encoding.known(parts).withColumnRenamed("category_index", f"_index_{k}")
+        blocks.append(encoding.one_hot(f"_index_{k}"))
+    numbers = F.array(*numeric) if numeric else F.array().cast("array<double>")
+    return parts.select(key, "part", label, F.concat(*blocks, numbers).alias("features"))
+
+
 def slot_map(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """``(slot, source_column, category)`` of every slot of the feature vector."""
     flags = encoding.vocabulary.where(F.col("category_index") < encoding.width).select(

@@ -33,8 +33,17 @@ from landml.operators.parsing import classify_lines
 from landml.operators.upsert import merge_current as merge_state
 from landml.plans import pipeline as P
 from landml.plans.workspace import append_new, new_run_dir, read_if_exists, write_table
-from landml.sources.landing import LINE_KEY, SOURCES, distinct_lines, one_per_line, read_column_specs, read_lines
-from landml.sources.text_files import read_delivered_files, write_delivered_files
+from landml.sources.landing import (
+    LANDING_TABLES,
+    LINE_KEY,
+    SOURCES,
+    distinct_lines,
+    one_per_line,
+    read_column_specs,
+    read_lines,
+    table_path,
+)
+from landml.sources.text_files import read_delivered_files, read_export, write_delivered_files
 
 PROFILE_OUT = ["file_name", "line_no", "ok", "corrupt_record", "user_id"] + [f"feature_{i}" for i in range(1, 9)]
 
@@ -257,6 +266,21 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(P.merged(spark, data_dir), os.path.join(store, "merged"))
 
 
+def merge_exports(spark: SparkSession, profile: str, keyed: str, label: str) -> DataFrame:
+    """The merged modelling table from three exports given as text files or folders of them.
+
+    The lines of each export are landed first, then bad lines quarantined, the
+    joins audited and the merged table written. Files without a date in their
+    name count as equally old: a user's newest line is then the last one of
+    the last file by name.
+    """
+    landed = new_run_dir(spark, "exports")
+    for source, path in {"profile": profile, "keyed": keyed, "label": label}.items():
+        write_table(read_export(spark, path), table_path(landed, LANDING_TABLES[source]))
+    quarantine_invalid_lines(spark, landed)
+    return merge_sources(spark, landed)
+
+
 def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table's key, then the specified modelling columns by ascending ordinal."""
     specs = read_column_specs(spark, data_dir)

@@ -22,6 +22,7 @@ from landml.operators.features import (
     complete_rows,
     feature_array,
     fit_category,
+    input_by_roles,
     random_split_parts,
     slot_map,
     with_folds,
@@ -84,6 +85,13 @@ def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_model_data(spark, data_dir).rows.select(*MODEL_INPUT_COLUMNS)
 
 
+def prepare_input_by_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input that treats feature_6 as a category beside feature_2, and the other features as numbers."""
+    categorical = [CATEGORICAL_FEATURE, "feature_6"]
+    numeric = [c for c in NUMERIC_FEATURES if c not in categorical]
+    return input_by_roles(merge_sources(spark, data_dir), "user_id", "label", categorical, numeric)
+
+
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merged user's stable hash bucket and part (80% train, 20% test)."""
     return with_split(P.merged(spark, data_dir)).select("user_id", "bucket", "part")
