@@ -158,7 +158,7 @@ def link_fingerprints(points: DataFrame, distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect all points within ``distance`` bits; ``points`` holds distinct ``(fp, node)``.
 
     Every point goes to one subtree in each order of the bits, four in all for
-    a distance of 3 and up to two thousand million points. The links span the
+    a distance of 3 and up to a thousand million points. The links span the
     same components as all near pairs do, but no task returns more of them
     than it has points.
     """
