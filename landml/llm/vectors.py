@@ -1,11 +1,12 @@
 """Near-duplicate embeddings found through shared spherical caps.
 
-A filter is a direction, and it catches the vectors inside a cap around it.
-Directions form a random product code: each is put together from one codeword
-per block of coordinates, so all caps that hold a vector are decoded from a
-few short lists of block scores instead of testing every direction. Vectors
-that are close share caps almost surely. They are joined on their caps, and
-every pair is verified by its exact cosine.
+A direction catches the vectors that lie closest around it. Directions form a
+random product code: each is put together from one codeword per block of
+coordinates, so the best directions of a vector are decoded from a few short
+lists of block scores instead of testing every direction. Every vector joins
+the caps of its best directions in several independent codes, wherever it
+lies, and vectors that are close share caps almost surely. They are joined on
+their caps, and every pair is verified by its exact cosine.
 """
 
 from __future__ import annotations
@@ -26,44 +27,42 @@ from landml.llm.rows import number_rows
 from landml.plans.workspace import new_run_dir, write_table
 
 BLOCKS = 3
-# Caps that hold a vector, on average, and vectors that share one, about.
-CAPS = 32
+# Caps that each vector joins in each code, and vectors that share a cap, about.
+BEST = 16
 CAP_VECTORS = 256
+# Shorter vectors are placed in a space of so many dimensions, where every block tells directions apart.
+LEAST_DIMS = 24
 # Larger caps are compared in stripes of this many vectors, a pair of stripes at a time.
 STRIPE = 2_048
 
 
 class CapCode:
-    """Random directions ``(c1, c2, c3) / sqrt(3)`` with unit codewords, and the score from which a cap holds a vector."""
+    """Random directions ``(c1, c2, c3) / sqrt(3)`` with unit codewords."""
 
     def __init__(self, dims: int, words: int, seed: int = 0):
         random = np.random.default_rng([seed, dims, words])
+        wide = max(dims, LEAST_DIMS)
         # A random rotation spreads each vector's length evenly over the blocks.
-        self.turn = np.linalg.qr(random.standard_normal((dims, dims)))[0]
-        self.cuts = np.linspace(0, dims, BLOCKS + 1).astype(int)
+        self.turn = np.linalg.qr(random.standard_normal((wide, dims)))[0].T
+        self.cuts = np.linspace(0, wide, BLOCKS + 1).astype(int)
         self.words = []
         for a, b in zip(self.cuts, self.cuts[1:], strict=False):
             code = random.standard_normal((b - a, words))
-            self.words.append(code / np.maximum(np.linalg.norm(code, axis=0), 1e-300))
-        sample = random.standard_normal((2_000, dims))
-        scores = self._scores(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-        total = (scores[0][:, :, None, None] + scores[1][:, None, :, None] + scores[2][:, None, None, :64]).ravel()
-        share = min(1.0, CAPS / words**BLOCKS)
-        self.least = float(np.quantile(total[:: max(1, len(total) // 10_000_000)], 1 - share))
-
-    def _scores(self, unit: np.ndarray) -> list[np.ndarray]:
-        turned = unit @ self.turn
-        return [turned[:, a:b] @ w for a, b, w in zip(self.cuts, self.cuts[1:], self.words, strict=False)]
+            self.words.append(code / np.linalg.norm(code, axis=0))
+        # A direction with the ranks a, b and c in its blocks has a * b * c - 1 others before it.
+        ranks = range(1, min(BEST, words) + 1)
+        self.ranks = np.array([(a, b, c) for a in ranks for b in ranks for c in ranks if a * b * c <= BEST]).T - 1
 
-    def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ``(vector, cap)`` pairs where the vector lies in the cap."""
-        one, two, three = self._scores(unit)
-        n = one.shape[1]
-        v, i = np.nonzero(one >= self.least - (two.max(axis=1) + three.max(axis=1))[:, None])
-        at, j = np.nonzero(two[v] >= (self.least - one[v, i] - three.max(axis=1)[v])[:, None])
-        v, i = v[at], i[at]
-        at, k = np.nonzero(three[v] >= (self.least - one[v, i] - two[v, j])[:, None])
-        return v[at], ((i[at] * n + j[at]) * n + k).astype(np.int32)
+    def decode(self, unit: np.ndarray) -> np.ndarray:
+        """The numbers of the BEST directions closest to each vector, one row per vector."""
+        turned = unit @ self.turn
+        total, number = 0.0, 0
+        for a, b, code, rank in zip(self.cuts, self.cuts[1:], self.words, self.ranks, strict=False):
+            score = turned[:, a:b] @ code
+            word = np.argsort(-score, axis=1)[:, :BEST]
+            total = total + np.take_along_axis(score, word, 1)[:, rank]
+            number = number * code.shape[1] + word[:, rank]
+        return np.take_along_axis(number, np.argpartition(-total, BEST - 1, axis=1)[:, :BEST], 1)
 
 
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -73,13 +72,26 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-@functools.lru_cache(16)
-def cap_code(dims: int, words: int) -> CapCode:
-    return CapCode(dims, words)
+@functools.lru_cache(64)
+def cap_code(dims: int, words: int, seed: int) -> CapCode:
+    return CapCode(dims, words, seed)
+
+
+def code_size(most: int) -> tuple[int, int]:
+    """How many codes, and codewords per block, serve ``most`` vectors in a label; cap numbers stay within 32 bits."""
+    codes = max(2, math.ceil(math.log10(max(most, 1)) / 3))
+    words = max(6, math.ceil((most * BEST / CAP_VECTORS) ** (1 / BLOCKS)))
+    return codes, min(words, int((2**31 / codes) ** (1 / BLOCKS)))
+
+
+def best_caps(unit: np.ndarray, codes: int, words: int) -> np.ndarray:
+    """The caps that each vector joins in all codes, in ascending order, one row per vector."""
+    found = [cap_code(unit.shape[1], words, k).decode(unit) + k * words**BLOCKS for k in range(codes)]
+    return np.sort(np.concatenate(found, axis=1), axis=1).astype(np.int32)
 
 
-def cap_members(points: DataFrame, words: int) -> DataFrame:
-    """Each of ``(row, copies, label, vector)`` once for every cap that holds it, with the list of all its caps."""
+def cap_members(points: DataFrame, codes: int, words: int) -> DataFrame:
+    """Each of ``(row, copies, label, vector)`` once for every cap that it joins, with the list of all its caps."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,10 +100,9 @@ def cap_members(points: DataFrame, words: int) -> DataFrame:
                 same = batch.filter(pa.array(dims == d))
                 for start in range(0, same.num_rows, 1_000):
                     part = same.slice(start, 1_000)
-                    v, cap = cap_code(d, words).decode(unit_vectors(part["vector"]))
-                    order = np.lexsort((cap, v))
-                    v, cap = v[order], cap[order]
-                    ends = np.searchsorted(v, np.arange(part.num_rows + 1)).astype(np.int32)
+                    joined = best_caps(unit_vectors(part["vector"]), codes, words)
+                    v, cap = np.repeat(np.arange(len(joined)), joined.shape[1]), joined.ravel()
+                    ends = np.arange(len(joined) + 1, dtype=np.int32) * joined.shape[1]
                     caps = pa.ListArray.from_arrays(pa.array(ends), pa.array(cap))
                     columns = [c.take(pa.array(v)) for c in (*part.columns, caps)]
                     yield pa.record_batch([*columns, pa.array(cap)], names=[*part.schema.names, "caps", "cap"])
@@ -140,8 +151,7 @@ def verify_cap(table: pa.Table, least: float) -> pa.Table:
 def link_vectors(points: DataFrame, least: float, folder: str) -> DataFrame:
     """``(row, links, other)``: parts of each vector's number of links, and links that span the same components as all."""
     most = points.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
-    words = max(6, math.ceil((most * CAPS / CAP_VECTORS) ** (1 / BLOCKS)))
-    members = cap_members(points, words).withColumn("dims", F.size("vector"))
+    members = cap_members(points, *code_size(most)).withColumn("dims", F.size("vector"))
     key = ["label", "dims", "cap"]
     large = members.groupBy(*key).count().where(F.col("count") > STRIPE)
     sizes = large.select(*key, F.ceil(F.col("count") / STRIPE).alias("stripes"))

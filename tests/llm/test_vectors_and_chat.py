@@ -1,10 +1,11 @@
 """Vector and chat operators against brute force, on small made-up rows."""
 
 import numpy as np
+import pytest
 
 from landml.llm import chat
 from landml.llm.components import connected_components, local_roots
-from landml.llm.vectors import near_duplicate_vectors
+from landml.llm.vectors import best_caps, code_size, near_duplicate_vectors
 
 
 def test_components_of_chains_and_stars(spark):
@@ -37,6 +38,28 @@ def test_near_vectors_link_within_their_label(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def close_pairs(n, dims):
+    """Random unit vectors, and one at a cosine of 0.98 to each."""
+    one, other = np.random.default_rng(dims).standard_normal((2, n, dims))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    return one, 0.98 * one + np.sqrt(1 - 0.98**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+
+
+def test_no_vector_of_a_large_label_is_left_out(spark):
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate(close_pairs(1_000, 64)))]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = near_duplicate_vectors(table, least=0.9799).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 1, i % 1_000) for i in range(2_000)}
+
+
+@pytest.mark.parametrize("dims", [2, 64])
+@pytest.mark.parametrize("most", [10_000, 1_000_000])
+def test_close_vectors_share_caps(dims, most):
+    one, other = (best_caps(v, *code_size(most)) for v in close_pairs(2_000, dims))
+    assert (one[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() > 0.999
+
+
 def talk(spark, turns):
     return spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
 
