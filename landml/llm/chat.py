@@ -1,10 +1,11 @@
 """Recovers who speaks in chat transcripts, and renders them in one canonical form.
 
 Speaker markers come in many spellings, stand in a column or in front of the
-text, and may be missing or wrong. A hidden Markov model treats the true role
-of each line as hidden and sees the marker and simple features of the line.
-Its probabilities are counted over all lines; Viterbi decoding then finds the
-likeliest roles of a whole conversation. Long conversations are cut into
+text, and may be missing or contradict each other. A known marker that nothing
+contradicts settles the role of its line. For the others, a hidden Markov model
+sees simple features of each line, with probabilities counted over all lines
+of known role; Viterbi decoding then finds the likeliest roles of a whole
+conversation. Long conversations are cut into
 blocks: each is summed up by the best score between every role before it and
 every role at its end, which is all that the other blocks need to know.
 """
@@ -22,7 +23,8 @@ MARKERS = (("system", "sys", "instructions"), ("user", "human", "customer", "pro
 PREFIX = r"(?i)^\s*[\[<*#]*\s*(" + "|".join(m for names in MARKERS for m in names) + r")\s*[\]>*]*\s*:\s*"
 BLOCK_TURNS = 256
 FEATURES = 16
-TRUST = 0.98
+# Roles that a line can have: any, the one that its marker names, or the two that its markers name.
+OPEN = np.array([[1, 1, 1], [1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 1, 1], [1, 0, 1], [1, 1, 0]], bool)
 
 
 def marker_number(name: Column) -> Column:
@@ -36,8 +38,9 @@ def marker_number(name: Column) -> Column:
 def observations(lines: DataFrame) -> DataFrame:
     """One row per block of a conversation ``(conv, turn, role, text)``: its lines in order, and the code of what is seen of each."""
     prefix = F.regexp_extract(F.coalesce("text", F.lit("")), PREFIX, 1)
-    column = marker_number(F.col("role"))
-    marker = F.when(column > 0, column).otherwise(marker_number(prefix))
+    column, inside = marker_number(F.col("role")), marker_number(prefix)
+    # Two markers that differ rule out the third role: 4, 5 or 6 for system, user or assistant.
+    marker = F.when((column > 0) & (inside > 0) & (column != inside), 9 - column - inside).otherwise(F.greatest(column, inside))
     body = F.when(prefix != "", F.regexp_replace("text", PREFIX, "")).otherwise(F.coalesce("text", F.lit("")))
     question = F.rtrim(body).endswith("?").cast("int")
     size = F.least(F.floor(F.log2(F.length(body) / 32 + 1)), F.lit(3)).cast("int")
@@ -54,19 +57,17 @@ class RoleModel:
     def __init__(self, pairs: dict[tuple[int, int], int], singles: dict[int, int]):
         step, feature, first = np.ones((3, 3)), np.ones((3, FEATURES)), np.ones(3)
         for (a, b), n in pairs.items():
-            if a >= FEATURES and b >= FEATURES:
+            if 1 <= a // FEATURES <= 3 and 1 <= b // FEATURES <= 3:
                 step[a // FEATURES - 1, b // FEATURES - 1] += n
         for seen, n in singles.items():
-            if seen >= FEATURES:
+            if 1 <= seen // FEATURES <= 3:
                 role, k = seen // FEATURES - 1, seen % FEATURES
                 feature[role, k] += n
                 first[role] += n * (k >= 8)
         self.first = np.log(first / first.sum())
         self.step = np.log(step / step.sum(axis=1, keepdims=True))
-        marker = np.full((3, 4), (1 - TRUST) / 2)
-        marker[:, 0], marker[range(3), range(1, 4)] = 1, TRUST
-        joint = np.log(marker)[:, :, None] + np.log(feature / feature.sum(axis=1, keepdims=True))[:, None, :]
-        self.seen = joint.reshape(3, -1).T
+        given = np.log(feature / feature.sum(axis=1, keepdims=True)).T
+        self.seen = np.where(OPEN[:, None, :], given, -np.inf).reshape(-1, 3)
 
     def walk(self, seen: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Best scores of each last role, and for each line the best previous role, from the scores of the roles ``before``."""
@@ -122,7 +123,8 @@ def render_chats(
 
     A conversation is its ``rendered`` pieces in the order of ``turn``:
     ``<|role|>`` on a line of its own wherever the speaker changes, then the
-    text without its speaker marker. Lines of the same turn follow the order
+    text without its speaker marker. A role that ``role_col`` names stays, unless
+    the text names another one. Lines of the same turn follow the order
     of what is seen of them, then of their text; repeated lines stay. Null
     texts are empty, null turns come first, and lines without a conversation
     id form one conversation.

@@ -74,6 +74,16 @@ def test_roles_are_recovered_and_rendered(spark):
     assert chat.render_chats(talk(spark, turns[:0])).count() == 0
 
 
+def test_named_roles_stay(spark):
+    # Made-up chats: all but the last alternate strictly.
+    turns = [(c, t, ("user", "assistant")[t % 2], "Fine.") for c in range(400) for t in range(6)]
+    last = ["user", "assistant", "assistant", "system", "user", "user"]
+    turns += [(999, t, role, "Fine.") for t, role in enumerate(last)]
+    turns += [(1_000, 0, "user", "Fine."), (1_000, 1, "user", "Assistant: Fine."), (1_000, 2, "user", "Fine.")]
+    got = chat.render_chats(talk(spark, turns)).where("conv_id >= 999").orderBy("conv_id", "turn").collect()
+    assert [r.role for r in got] == [*last, "user", "assistant", "user"]
+
+
 def test_long_conversations_decode_as_a_whole(spark, monkeypatch):
     turns = [(1, t, None if t % 3 else ("user", "assistant")[t // 3 % 2], "Why?" if t % 4 else "Because of this and that, mostly.") for t in range(50)]
     turns += [(None, None, "odd", "x"), (None, None, "odd", "x")]
