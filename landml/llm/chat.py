@@ -1,7 +1,8 @@
 """Recovers who speaks in chat transcripts, and renders them in one canonical form.
 
 Speaker markers come in many spellings, stand in a column or in front of the
-text, and may be missing or contradict each other. A known marker that nothing
+text, and may be missing or contradict each other. A text can also hold several
+speakers, and is cut at the lines where another one starts. A known marker that nothing
 contradicts settles the role of its line. For the others, a hidden Markov model
 sees simple features of each line, with probabilities counted over all lines
 of known role; Viterbi decoding then finds the likeliest roles of a whole
@@ -21,6 +22,8 @@ ROLES = ("system", "user", "assistant")
 # Spellings of speaker markers by role, in the order of ROLES.
 MARKERS = (("system", "sys", "instructions"), ("user", "human", "customer", "prompter", "q"), ("assistant", "ai", "bot", "gpt", "model", "a"))
 PREFIX = r"(?i)^\s*[\[<*#]*\s*(" + "|".join(m for names in MARKERS for m in names) + r")\s*[\]>*]*\s*:\s*"
+# Markers that start a new speaker inside any text; the others do so only where a text names two roles.
+PLAIN = ("user", "human", "prompter", "assistant", "ai", "bot", "gpt")
 BLOCK_TURNS = 256
 FEATURES = 16
 # Roles that a line can have: any, the one that its marker names, or the two that its markers name.
@@ -35,20 +38,46 @@ def marker_number(name: Column) -> Column:
     return found
 
 
+def spoken_parts(text: Column) -> Column:
+    """The text cut before each line that starts with a speaker marker."""
+
+    def line(names: tuple[str, ...]) -> str:
+        return r"[ \t]*[\[<*#]*[ \t]*(?:" + "|".join(names) + r")[ \t]*[\]>*]*[ \t]*:"
+
+    def cut(names: tuple[str, ...]) -> Column:
+        return F.split(text, r"(?i)(?<=\S)\s*\n(?=" + line(names) + ")", -1)
+
+    system, user, assistant = (text.rlike("(?im)^" + line(names)).cast("int") for names in MARKERS)
+    several = system + user + assistant > 1
+    return F.when(~text.contains("\n"), F.array(text)).when(several, cut(sum(MARKERS, ()))).otherwise(cut(PLAIN))
+
+
 def observations(lines: DataFrame) -> DataFrame:
-    """One row per block of a conversation ``(conv, turn, role, text)``: its lines in order, and the code of what is seen of each."""
-    prefix = F.regexp_extract(F.coalesce("text", F.lit("")), PREFIX, 1)
-    column, inside = marker_number(F.col("role")), marker_number(prefix)
-    # Two markers that differ rule out the third role: 4, 5 or 6 for system, user or assistant.
-    marker = F.when((column > 0) & (inside > 0) & (column != inside), 9 - column - inside).otherwise(F.greatest(column, inside))
-    body = F.when(prefix != "", F.regexp_replace("text", PREFIX, "")).otherwise(F.coalesce("text", F.lit("")))
-    question = F.rtrim(body).endswith("?").cast("int")
-    size = F.least(F.floor(F.log2(F.length(body) / 32 + 1)), F.lit(3)).cast("int")
-    start = (F.coalesce("turn", F.lit(0)) <= 0).cast("int")
-    seen = (marker * FEATURES + start * 8 + question * 4 + size).alias("seen")
+    """One row per block of a conversation ``(conv, turn, role, text)``: its lines in order, and the code of what is seen of each.
+
+    A text of several speakers becomes a line for each, in their order.
+    """
+
+    def observed(part: Column, i: Column) -> Column:
+        prefix = F.regexp_extract(part, PREFIX, 1)
+        inside = marker_number(prefix)
+        # Among several speakers, the role column can only speak for a beginning without a marker.
+        column = F.when((i == 0) & ((F.size("parts") == 1) | (inside == 0)), F.col("named")).otherwise(0)
+        # Two markers that differ rule out the third role: 4, 5 or 6 for system, user or assistant.
+        marker = F.when((column > 0) & (inside > 0) & (column != inside), 9 - column - inside).otherwise(F.greatest(column, inside))
+        body = F.when(prefix != "", F.regexp_replace(part, PREFIX, "")).otherwise(part)
+        question = F.rtrim(body).endswith("?").cast("int")
+        size = F.least(F.floor(F.log2(F.length(body) / 32 + 1)), F.lit(3)).cast("int")
+        start = ((F.coalesce("turn", F.lit(0)) <= 0) & (i == 0)).cast("int")
+        return F.struct((marker * FEATURES + start * 8 + question * 4 + size).alias("seen"), body.alias("text"))
+
     block = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-1)).alias("block")
-    rows = lines.select("conv", block, F.struct("turn", seen, body.alias("text")).alias("line"))
-    return rows.groupBy("conv", "block").agg(F.array_sort(F.collect_list("line")).alias("lines"))
+    cut = lines.select("conv", "turn", block, marker_number(F.col("role")).alias("named"), spoken_parts(F.coalesce("text", F.lit(""))).alias("parts"))
+    rows = cut.select("conv", "block", F.struct("turn", F.transform("parts", observed).alias("parts")).alias("row"))
+    ordered = F.array_sort(F.collect_list("row"))
+    spread = F.transform(ordered, lambda x: F.transform(x["parts"], lambda p: F.struct(x["turn"].alias("turn"), p["seen"].alias("seen"), p["text"].alias("text"))))
+    # No block is empty; the condition keeps Spark from merging later Python functions into the aggregation, where they cannot run.
+    return rows.groupBy("conv", "block").agg(F.flatten(spread).alias("lines")).where(F.size("lines") > 0)
 
 
 class RoleModel:
@@ -119,9 +148,10 @@ def fit_roles(blocks: DataFrame) -> RoleModel:
 def render_chats(
     lines: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
-    """``(conv_id, turn, role, opens_turn, rendered)``, one row per input line.
+    """``(conv_id, turn, place, role, opens_turn, rendered)``, one row per input line and speaker in it.
 
-    A conversation is its ``rendered`` pieces in the order of ``turn``:
+    A conversation is its ``rendered`` pieces in the order of ``turn`` and
+    ``place``, which counts the pieces of the same turn from 0:
     ``<|role|>`` on a line of its own wherever the speaker changes, then the
     text without its speaker marker. A role that ``role_col`` names stays, unless
     the text names another one. Lines of the same turn follow the order
@@ -150,7 +180,12 @@ def render_chats(
     def roles(seen: pd.Series, before: pd.Series, last: pd.Series) -> pd.Series:
         return pd.Series([model.roles(*x) for x in zip(seen, before, last, strict=True)], dtype=object)
 
+    @F.pandas_udf("array<int>")
+    def places(turns: pd.Series) -> pd.Series:
+        return turns.map(lambda t: np.arange(len(t)) - np.searchsorted(t, t))
+
     seen = F.transform("lines", lambda x: x["seen"])
+    turns = F.transform("lines", lambda x: F.coalesce(x["turn"], F.lit(-(2**63))))
     parts = blocks.select("conv", F.struct("block", summary(seen).alias("best")).alias("part"))
     chains = parts.groupBy("conv").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     path = chains.select("conv", "parts", ends(F.transform("parts", lambda p: p["best"])).alias("path"))
@@ -159,11 +194,12 @@ def render_chats(
         F.inline(F.transform("parts", lambda p, i: F.struct(p["block"].alias("part"), F.col("path")[i].alias("before"), F.col("path")[i + 1].alias("last"), (i == 0).alias("opening")))),
     )
     joined = blocks.join(known, F.col("conv").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))
-    decoded = joined.select("conv", "lines", "before", "opening", roles(seen, "before", "last").alias("roles"))
+    decoded = joined.select("conv", "lines", "before", "opening", roles(seen, "before", "last").alias("roles"), places(turns).alias("places"))
     each = F.transform(
         "lines",
         lambda x, i: F.struct(
             x["turn"].alias("turn"),
+            F.col("places")[i].alias("place"),
             F.col("roles")[i].alias("number"),
             F.when(i > 0, F.col("roles")[i] != F.col("roles")[F.greatest(i - 1, F.lit(0))])
             .otherwise(F.col("opening") | (F.col("roles")[i] != F.col("before")))
@@ -174,7 +210,7 @@ def render_chats(
     role = F.array(*map(F.lit, ROLES))[F.col("number")]
     head = F.when(F.col("opens_turn"), F.concat(F.lit("<|"), role, F.lit("|>\n"))).otherwise("")
     found = decoded.select(F.col("conv").alias("conv_id"), F.inline(each))
-    return found.select("conv_id", "turn", role.alias("role"), "opens_turn", F.concat(head, "body", F.lit("\n")).alias("rendered"))
+    return found.select("conv_id", "turn", "place", role.alias("role"), "opens_turn", F.concat(head, "body", F.lit("\n")).alias("rendered"))
 
 
 def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,30 @@ def test_named_roles_stay(spark):
     assert [r.role for r in got] == [*last, "user", "assistant", "user"]
 
 
+def test_texts_of_several_speakers_are_cut(spark):
+    # Made-up chats.
+    turns = [
+        (1, 0, None, "User: hi\nAssistant: hello\nthere\n\nHuman: bye"),
+        (1, 1, "assistant", "Parts:\nModel: small\nA: one"),
+        (2, 0, "user", "Why?\nAssistant: So."),
+        (2, 0, "user", "Why?\nAssistant: So."),
+        (3, None, "user", "Q: Who?\r\nA: Me."),
+    ]
+    got = chat.render_chats(talk(spark, turns)).orderBy("conv_id", "turn", "place").collect()
+    assert [(r.conv_id, r.turn, r.place, r.rendered) for r in got] == [
+        (1, 0, 0, "<|user|>\nhi\n"),
+        (1, 0, 1, "<|assistant|>\nhello\nthere\n"),
+        (1, 0, 2, "<|user|>\nbye\n"),
+        (1, 1, 0, "<|assistant|>\nParts:\nModel: small\nA: one\n"),
+        (2, 0, 0, "<|user|>\nWhy?\n"),
+        (2, 0, 1, "<|assistant|>\nSo.\n"),
+        (2, 0, 2, "<|user|>\nWhy?\n"),
+        (2, 0, 3, "<|assistant|>\nSo.\n"),
+        (3, None, 0, "<|user|>\nWho?\n"),
+        (3, None, 1, "<|assistant|>\nMe.\n"),
+    ]
+
+
 def test_long_conversations_decode_as_a_whole(spark, monkeypatch):
     turns = [(1, t, None if t % 3 else ("user", "assistant")[t // 3 % 2], "Why?" if t % 4 else "Because of this and that, mostly.") for t in range(50)]
     turns += [(None, None, "odd", "x"), (None, None, "odd", "x")]
