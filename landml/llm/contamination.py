@@ -11,6 +11,7 @@ which passes over the documents once to count and once to align.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,29 @@ STRETCH, SEEDS = 8, 6
 BLOCK_WORDS = 500_000
 PAIRS_AT_ONCE = 2_000
 MIX = np.uint64(0xD6E8FEB86659FD93)
+# Scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai, Javanese, Japanese kana and Chinese characters.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua980-\ua9ff\uaa60-\uaadf"
+    "\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\uff66-\uff9f\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+WIDE = re.compile(r"[^\x00-\x7f]+")
+
+
+class _Spread(dict):
+    """What stands for each character beyond ASCII: a space for marks, the character between spaces in scripts without them."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = " " if unicodedata.category(c)[0] in "PSZ" else f" {c} " if UNSPACED.match(c) else c
+        return self[code]
+
+
+SPREAD = _Spread()
+
+
+def _plain(text: str | None) -> str:
+    """The text in lower case, with spaces wherever a word ends beyond ASCII."""
+    return WIDE.sub(lambda run: run[0].translate(SPREAD), (text or "").lower())
 
 
 def _grams(words: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -60,7 +84,7 @@ class Items:
     """A block of test items as word hashes, with their n-grams."""
 
     def __init__(self, numbers: np.ndarray, texts: list[str]):
-        _, self.words, of = PackedText([t.lower() for t in texts]).words(MARKS)
+        _, self.words, of = PackedText([_plain(t) for t in texts]).words(MARKS)
         self.numbers = numbers
         self.start = np.searchsorted(of, np.arange(len(texts) + 1))
         grams = _grams(self.words, of)
@@ -103,7 +127,7 @@ def _count(docs: DataFrame, items: Items) -> dict[int, int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, total = Lookup(table), np.zeros(len(table), np.int64)
         for part in text_slices(batches, 1 << 20):
-            _, words, of = PackedText([(t or "").lower() for t in part.column(1).to_pylist()]).words(MARKS)
+            _, words, of = PackedText([_plain(t) for t in part.column(1).to_pylist()]).words(MARKS)
             at, entry = lookup.find(_grams(words, of))
             total += np.bincount(np.unique(of[at] * len(table) + entry) % max(len(table), 1), minlength=len(table))
         seen = np.flatnonzero(total)
@@ -122,7 +146,7 @@ def _search(docs: DataFrame, items: Items, counts: dict[int, int], least: float)
         table, first, n = np.unique(gram, return_index=True, return_counts=True)
         lookup, length = Lookup(table), np.diff(start)
         for part in text_slices(batches, 1 << 20):
-            _, found, of = PackedText([(t or "").lower() for t in part.column(1).to_pylist()]).words(MARKS)
+            _, found, of = PackedText([_plain(t) for t in part.column(1).to_pylist()]).words(MARKS)
             at, entry = lookup.find(_grams(found, of))
             at, k = np.repeat(at, n[entry]), np.repeat(first[entry], n[entry])
             k += np.arange(len(k)) - np.repeat(np.cumsum(n[entry]) - n[entry], n[entry])
@@ -155,7 +179,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, least: float = 0.5, te
 
     ``items`` holds ``(item_id, text)``. ``score`` is the alignment's share of
     the score of an exact copy; findings start at ``least``. Case and marks do
-    not count. Null texts, items without an id and items of fewer than three
+    not count. In scripts without spaces, each character is a word. Null texts, items without an id and items of fewer than three
     words match nothing; equal items are each reported.
     """
     docs = docs.select("row", F.col(text_col).alias("text"))
@@ -176,7 +200,7 @@ def _blocks(items: DataFrame) -> Iterator[tuple[np.ndarray, list[str]]]:
     for item_id, text in items.toLocalIterator():
         numbers.append(item_id)
         texts.append(text)
-        size += len(re.findall(r"\S+", text))
+        size += len(re.findall(r"\S+", _plain(text)))
         if size >= BLOCK_WORDS:
             yield np.array(numbers), texts
             numbers, texts, size = [], [], 0

@@ -159,6 +159,21 @@ def test_edited_copies_of_items_are_found(spark, docs, empty):
     assert drop_contaminated(empty, table).count() == 0 and drop_contaminated(docs, table.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize("first, last", [(0x4E00, 0x5200), (0x3041, 0x3096), (0x0E01, 0x0E2E)])
+def test_items_without_spaces_are_found(spark, first, last):
+    # Made-up strings of Chinese, Japanese and Thai letters.
+    draw = random.Random(first)
+
+    def letters(n):
+        return "".join(chr(draw.randint(first, last)) for _ in range(n))
+
+    items = [(i, f"{letters(20)}\u3002{letters(15)}") for i in range(5)]
+    pages = [(i, f"{letters(200)}\uff0c{text[:12]}{letters(1)}{text[13:]}{letters(200)}") for i, text in items]
+    pages += [(i, letters(400)) for i in range(5, 40)]
+    found = find_contamination(spark.createDataFrame(pages, "row bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r.row, r.item_id) for r in found.collect()) == [(i, i) for i in range(5)]
+
+
 def test_packing_keeps_every_character_and_no_conflict(docs, rows, empty):
     pieces = pack(docs, capacity=300, with_text=True).collect()
     assert sum(r.n_chars for r in pieces) == sum(len(t or "") for _, t, *_ in rows)
