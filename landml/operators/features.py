@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from landml.functions.text import hash_bucket
 from landml.plans.workspace import new_run_dir, write_table
@@ -119,26 +122,65 @@ def feature_array(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATU
     return F.concat(encoding.one_hot(), F.array(*nums))
 
 
-def input_by_roles(rows: DataFrame, key: str, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
-    """``(<key>, part, <label>, features)`` for columns named by the caller, cast by their role.
+def stored_vector(blocks: list[tuple[int, Column]], numbers: list[Column]) -> Column:
+    """Features in the form in which MLlib vectors are stored: one-hot blocks, then ``numbers``.
+
+    A block is given by its width and the row's category index; an index past
+    the width sets no slot. Once most slots of a row are zero, only the others
+    are stored, so a row costs the same with ten categories as with millions.
+    """
+    total = sum(width for width, _ in blocks)
+    values = F.array(*(x.cast("double") for x in numbers)) if numbers else F.array().cast("array<double>")
+    size = total + len(numbers)
+    if size <= 2 * (len(blocks) + len(numbers)):
+        flags = [(index == i).cast("double") for width, index in blocks for i in range(width)]
+        dense = F.concat(F.array(*flags), values) if flags else values
+        parts = F.lit(1), F.lit(None).cast("int"), F.lit(None).cast("array<int>"), dense
+    else:
+        slots, start = [], 0
+        for width, index in blocks:
+            slots.append(F.when(index < width, index.cast("int") + start))
+            start += width
+        set_ = F.filter(F.array(*slots), lambda i: i.isNotNull())
+        after = F.array(*(F.lit(total + k) for k in range(len(numbers)))).cast("array<int>")
+        parts = F.lit(0), F.lit(size), F.concat(set_, after), F.concat(F.transform(set_, lambda i: F.lit(1.0)), values)
+    types = "tinyint", "int", "array<int>", "array<double>"
+    return F.struct(*(x.cast(t).alias(n) for x, t, n in zip(parts, types, ("type", "size", "indices", "values"), strict=True)))
+
+
+def write_vectors(df: DataFrame, path: str, column: str = "features") -> DataFrame:
+    """Write a table whose ``column`` holds stored vectors, and read it back with that column as MLlib vectors."""
+    written = write_table(df, path)
+    fields = [StructField(column, VectorUDT()) if f.name == column else f for f in written.schema]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)
+
+
+def vectors_by_roles(rows: DataFrame, key: str, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """``(<key>, part, <label>, features)`` for columns named by the caller, cast by their role; written.
 
     Categories are read as text, numbers as doubles, the label as an integer.
     Rows with a missing or unreadable value, NaN included, are left out, and so
-    are test rows with a category that no train row has. ``features`` holds
-    one block per categorical column, with all zeros for its rarest value,
-    then the numbers, each in the order given.
+    are test rows with a category that no train row has. ``features``, a
+    vector, holds one block per categorical column, with all zeros for its
+    rarest value, then the numbers, each in the order given.
     """
     roles = {c: F.col(c).cast("string") for c in categorical} | {c: F.col(c).try_cast("double") for c in numeric}
     typed = rows.select(key, F.col(label).try_cast("int").alias(label), *(x.alias(c) for c, x in roles.items())).dropna()
-    parts = write_table(with_split(typed, key), os.path.join(new_run_dir(rows.sparkSession, "roles"), "typed"))
+    folder = new_run_dir(rows.sparkSession, "roles")
+    parts = write_table(with_split(typed, key), os.path.join(folder, "typed"))
     train = parts.where(F.col("part") == "train")
     blocks = []
     for k, column in enumerate(categorical):
         encoding = fit_category(train, column)
         parts = encoding.known(parts).withColumnRenamed("category_index", f"_index_{k}")
-        blocks.append(encoding.one_hot(f"_index_{k}"))
-    numbers = F.array(*numeric) if numeric else F.array().cast("array<double>")
-    return parts.select(key, "part", label, F.concat(*blocks, numbers).alias("features"))
+        blocks.append((encoding.width, F.col(f"_index_{k}")))
+    vector = stored_vector(blocks, [F.col(c) for c in numeric])
+    return write_vectors(parts.select(key, "part", label, vector.alias("features")), os.path.join(folder, "vectors"))
+
+
+def input_by_roles(rows: DataFrame, key: str, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """The rows of ``vectors_by_roles`` with ``features`` as a plain array."""
+    return vectors_by_roles(rows, key, label, categorical, numeric).withColumn("features", vector_to_array("features"))
 
 
 def slot_map(encoding: CategoryEncoding, numeric: list[str] = NUMERIC_FEATURES) -> DataFrame:

@@ -1,7 +1,6 @@
 """MLlib classifiers on the keyed model input, their scoring and descriptions.
 
-The model input carries ``features`` as ``array<double>``; it is turned into
-an MLlib vector only inside these functions. Every trainer takes an explicit
+The model input carries ``features`` as an MLlib vector or as ``array<double>``. Every trainer takes an explicit
 seed, so a fit does not depend on the process's string hashing.
 """
 
@@ -19,13 +18,15 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 VECTOR = "_features_vec"
 MODEL_NAMES = ["logistic", "tree", "forest", "boosted"]
 
 
 def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
-    return df.withColumn(VECTOR, array_to_vector(F.col(features)))
+    plain = isinstance(df.schema[features].dataType, ArrayType)
+    return df.withColumn(VECTOR, array_to_vector(F.col(features)) if plain else F.col(features))
 
 
 def logistic_estimator(max_iter: int = 10) -> LogisticRegression:
@@ -67,7 +68,7 @@ ESTIMATORS = {
 
 
 def fit(estimator, train: DataFrame):
-    """Fit an estimator on rows with ``features`` (array) and ``label``."""
+    """Fit an estimator on rows with ``features`` and ``label``."""
     return estimator.fit(as_vectors(train))
 
 
@@ -85,6 +86,25 @@ def score(model, df: DataFrame, keep: list[str] = ("user_id", "label"), threshol
     )
 
 
+def boosted_scores(model, df: DataFrame, rounds: list[int], keep: list[str] = ("user_id", "label")) -> DataFrame:
+    """Kept columns, ``rounds`` and ``score``: each row once for each number of first boosting rounds.
+
+    Boosting adds trees to those that stand, so the first rounds of a long fit
+    are those of a shorter one, and one fit serves every number of rounds.
+    """
+    df = as_vectors(df)
+    for i, tree in enumerate(model.trees[: max(rounds)]):
+        df = tree.setFeaturesCol(VECTOR).setPredictionCol(f"_tree_{i}").transform(df)
+    weights = list(model.treeWeights)
+
+    def probability(n: int) -> F.Column:
+        margin = sum((F.lit(float(w)) * F.col(f"_tree_{i}") for i, w in enumerate(weights[:n])), F.lit(0.0))
+        return 1 / (1 + F.exp(-2 * margin))
+
+    scored = F.array(*(F.struct(F.lit(n).alias("rounds"), probability(n).alias("score")) for n in rounds))
+    return df.select(*keep, F.inline(scored))
+
+
 def logistic_coefficients(spark: SparkSession, model) -> DataFrame:
     """One row per slot with its coefficient on the original scale, slot -1 the intercept."""
     rows = [(-1, float(model.intercept))] + [(i, float(c)) for i, c in enumerate(model.coefficients.toArray())]

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,11 @@ from landml.operators.features import (
     input_by_roles,
     random_split_parts,
     slot_map,
+    stored_vector,
+    vectors_by_roles,
     with_folds,
     with_split,
+    write_vectors,
 )
 from landml.operators.metrics import calibration, confusion_metrics, roc_auc as auc_of, roc_auc_binned
 from landml.operators.models import (
@@ -41,7 +45,7 @@ from landml.operators.models import (
     score,
     tree_nodes,
 )
-from landml.operators.tuning import fold_metrics, fold_predictions, grid
+from landml.operators.tuning import boosted_fold_predictions, fold_metrics, fold_predictions, grid
 from landml.plans import pipeline as P
 from landml.plans.landing_jobs import merge_sources
 from landml.plans.workspace import new_run_dir, write_table
@@ -75,14 +79,20 @@ def build_model_data(spark: SparkSession, data_dir: str, job: str = "model", mer
     encoding = fit_category(parts.where(F.col("part") == "train"))
     rows = encoding.known(parts).select(
         "user_id", "part", F.col("label").cast("int").alias("label"), CATEGORICAL_FEATURE,
-        feature_array(encoding).alias("features"), *NUMERIC_FEATURES,
+        feature_vector(encoding).alias("features"), *NUMERIC_FEATURES,
     )
-    return ModelData(write_table(rows, os.path.join(store, "model_input")), encoding, store)
+    return ModelData(write_vectors(rows, os.path.join(store, "model_input")), encoding, store)
+
+
+def feature_vector(encoding: CategoryEncoding) -> F.Column:
+    """The stored feature vector of rows that ``encoding.known`` returned."""
+    return stored_vector([(encoding.width, F.col("category_index"))], [F.col(c) for c in NUMERIC_FEATURES])
 
 
 def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed train/test model input with a one-hot plus numeric feature vector; written."""
-    return build_model_data(spark, data_dir).rows.select(*MODEL_INPUT_COLUMNS)
+    rows = build_model_data(spark, data_dir).rows.select(*MODEL_INPUT_COLUMNS)
+    return rows.withColumn("features", vector_to_array("features"))
 
 
 def prepare_input_by_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +348,7 @@ def _boosted(max_depth: int, max_bins: int, max_iter: int):
 
 def _tuning_fold_table(data: ModelData, parallelism: int = 8) -> DataFrame:
     rows = with_folds(data.train)
-    preds = fold_predictions(rows, _boosted, TUNING_GRID, folds=5, parallelism=parallelism)
+    preds = boosted_fold_predictions(rows, _boosted, TUNING_GRID, folds=5, parallelism=parallelism)
     preds = write_table(preds, os.path.join(data.store, "fold_predictions"))
     return fold_metrics(preds, ["max_depth", "max_bins", "max_iter"])
 
@@ -373,16 +383,30 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_without_label(
+    model, encoding: CategoryEncoding, profile: DataFrame, keyed: DataFrame, labels: DataFrame, store: str
+) -> DataFrame:
+    """``(user_id, score, prediction)`` of users with both current feature rows, complete, and no current label."""
+    candidates = profile.join(keyed, "user_id").join(labels.select("user_id"), "user_id", "left_anti")
+    usable = encoding.known(candidates.where(complete_rows(candidates))).select("user_id", feature_vector(encoding).alias("features"))
+    return score(model, write_vectors(usable, os.path.join(store, "unlabelled_input")), ["user_id"])
+
+
 def score_unlabelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic scores of users with current features but no current label; written."""
     data = build_model_data(spark, data_dir, "unlabelled")
     model = fit(logistic_estimator(), data.train)
-    profile = P.current_values(spark, data_dir, "profile")
-    keyed = P.current_values(spark, data_dir, "keyed")
-    labels = P.current_values(spark, data_dir, "label").select("user_id")
-    candidates = profile.join(keyed, "user_id").join(labels, "user_id", "left_anti")
-    usable = data.encoding.known(candidates.where(complete_rows(candidates))).select(
-        "user_id", feature_array(data.encoding).alias("features"), F.lit(0).alias("label")
-    )
-    scored = score(model, usable, ["user_id"])
+    current = (P.current_values(spark, data_dir, s) for s in ("profile", "keyed", "label"))
+    scored = score_without_label(model, data.encoding, *current, data.store)
     return write_table(scored, os.path.join(data.store, "unlabelled_scores"))
+
+
+def score_by_roles(rows: DataFrame, key: str, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """``(<key>, <label>, score, prediction)`` of the test part under a logistic fit on the train part.
+
+    Columns are named by role as in ``prepare_input_by_roles``. A category may
+    have any number of values; each has a coefficient of its own.
+    """
+    parts = vectors_by_roles(rows, key, label, categorical, numeric).withColumnRenamed(label, "label")
+    model = fit(logistic_estimator(), parts.where(F.col("part") == "train"))
+    return score(model, parts.where(F.col("part") == "test"), [key, "label"]).withColumnRenamed("label", label)
