@@ -8,8 +8,8 @@ For each such window and export the job:
 
 1. lands the new lines in ``ingest_<source>/batch=<window>/commit=<n>`` and bad
    ones in ``quarantine/batch=<window>/commit=<n>``;
-2. merges the new lines into the previous committed current table, writing
-   ``current_<source>/v=<n>``;
+2. merges the new lines into the current table of the previous commit, whose
+   buckets without new lines stay as they are;
 3. records the commit in ``progress/commit=<n>`` only after both steps.
 
 Every write can be repeated, so stopping at any point, inside a batch included,
@@ -24,9 +24,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landml.plans.landing_jobs import land_source, upsert_batch
+from landml.plans.buckets import read_buckets
+from landml.plans.landing_jobs import land_source, upsert_batch, without_landed
 from landml.plans.workspace import new_run_dir, read_if_exists
-from landml.sources.landing import LINE_KEY, SOURCES, read_lines
+from landml.sources.landing import SOURCES, read_lines
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -63,16 +64,6 @@ def window_lines(spark: SparkSession, data_dir: str, source: str, batch: int, wi
     return read_lines(spark, data_dir, source).where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
 
 
-def without_landed(lines: DataFrame, store: str, source: str, batch: int, commit: int) -> DataFrame:
-    """The lines of a window that no earlier commit has landed, typed or in the quarantine."""
-    for table, mine in ((f"ingest_{source}", F.lit(True)), ("quarantine", F.col("source") == source)):
-        earlier = read_if_exists(lines.sparkSession, os.path.join(store, table))
-        if earlier is not None:
-            keys = earlier.where(mine & (F.col("batch") == batch) & (F.col("commit") < commit)).select(*LINE_KEY)
-            lines = lines.join(keys, LINE_KEY, "left_anti")
-    return lines
-
-
 def run_incremental(
     spark: SparkSession, data_dir: str, store: str, window_days: int = 30, stop_at: tuple | None = None
 ) -> dict[str, DataFrame]:
@@ -87,19 +78,18 @@ def run_incremental(
         commit = last + 1
         for s in SOURCES:
             lines = window_lines(spark, data_dir, s, batch, window_days)
-            new = without_landed(lines, store, s, batch, commit)
+            new = without_landed(lines, store, s, (F.col("batch") == batch) & (F.col("commit") < commit))
             rows = land_source(spark, new, s, store, partition=f"batch={batch}/commit={commit}")
             if stop_at == (batch, s, "ingested"):
                 raise StopRequested(f"stopped in batch {batch} after ingesting {s}")
-            previous = os.path.join(store, f"current_{s}", f"v={last}") if last else None
-            upsert_batch(spark, store, s, rows, commit, previous=previous)
+            upsert_batch(spark, store, s, rows, commit, last)
             if stop_at == (batch, s, "upserted"):
                 raise StopRequested(f"stopped in batch {batch} after the {s} upsert")
         rows = [(batch, s, now.get((batch, s), 0)) for s in SOURCES]
         progress = spark.createDataFrame(rows, "batch bigint, source string, n_rows bigint")
         progress.write.mode("overwrite").parquet(os.path.join(store, "progress", f"commit={commit}"))
         last = commit
-    return {s: spark.read.parquet(os.path.join(store, f"current_{s}", f"v={last}")) for s in SOURCES}
+    return {s: read_buckets(spark, os.path.join(store, f"current_{s}"), last) for s in SOURCES}
 
 
 def current_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landml.functions.profile_json import json_object_map, kind_of_type, variant_type
@@ -32,6 +32,7 @@ from landml.operators.parsing import (
 from landml.operators.parsing import classify_lines
 from landml.operators.upsert import merge_current as merge_state
 from landml.plans import pipeline as P
+from landml.plans.buckets import last_version, merge_buckets
 from landml.plans.workspace import append_new, new_run_dir, read_if_exists, write_table
 from landml.sources.landing import (
     LANDING_TABLES,
@@ -191,26 +192,36 @@ CURRENT_OUT = {
 }
 
 
-def upsert_batch(
-    spark: SparkSession, store: str, source: str, batch_rows: DataFrame, version: int, previous: str | None = None
-) -> DataFrame:
-    """Merge a batch of newly ingested lines into the current table of ``source``.
+def upsert_batch(spark: SparkSession, store: str, source: str, batch_rows: DataFrame, version: int, previous: int) -> DataFrame:
+    """Merge newly ingested lines into the current table of ``source``, as a new version of it.
 
-    The new state is written as ``current_<source>/v=<version>``; the previous
-    state (``previous``, a path) is read, merged (newest line wins, line counts
-    add up) and left untouched.
+    The newest line of a user wins and line counts add up. Only the buckets of
+    the batch's users are rewritten; the previous version stays readable.
     """
-    prev = read_if_exists(spark, previous) if previous else None
-    state = merge_state(prev, batch_rows, P.FEATURES_BY_SOURCE[source])
-    return write_table(state, os.path.join(store, f"current_{source}", f"v={version}"))
+    values = P.FEATURES_BY_SOURCE[source]
+    return merge_buckets(
+        batch_rows.where(F.col("user_id").isNotNull()), os.path.join(store, f"current_{source}"), ["user_id"],
+        lambda state, rows: merge_state(state, rows, values), version, previous,
+    )
+
+
+def without_landed(lines: DataFrame, store: str, source: str, earlier: Column) -> DataFrame:
+    """The lines that ``store`` does not hold yet, typed or in the quarantine, in the partitions that ``earlier`` selects."""
+    for table, mine in ((f"ingest_{source}", F.lit(True)), ("quarantine", F.col("source") == source)):
+        landed = read_if_exists(lines.sparkSession, os.path.join(store, table))
+        if landed is not None:
+            lines = lines.join(landed.where(mine & earlier).select(*LINE_KEY), LINE_KEY, "left_anti")
+    return lines
 
 
 def _upsert(spark: SparkSession, data_dir: str, source: str, store: str | None) -> DataFrame:
-    """Current rows over all lines landed in ``store`` so far; each line counts once, however often the job runs."""
-    store = store or new_run_dir(spark, f"upsert-{source}")
-    ingested = land_source(spark, read_lines(spark, data_dir, source), source, store)
-    state = upsert_batch(spark, store, source, ingested, 1)
-    return state.select(*CURRENT_OUT[source])
+    """Merge the lines that ``store`` lacks into its current table; each line counts once, however often the job runs."""
+    store = os.path.join(store or new_run_dir(spark, f"upsert-{source}"), "upserts")
+    last, _ = last_version(spark, os.path.join(store, f"current_{source}"))
+    # Lines of a version that was never completed are landed again with the next one.
+    new = without_landed(read_lines(spark, data_dir, source), store, source, F.col("commit") <= last)
+    rows = land_source(spark, new, source, store, partition=f"commit={last + 1}")
+    return upsert_batch(spark, store, source, rows, last + 1, last).select(*CURRENT_OUT[source])
 
 
 def upsert_current_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -28,10 +28,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "landml", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The table at ``path``, or None if there is no such path; any other error is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

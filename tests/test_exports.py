@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.ml.functions import vector_to_array
+
 from landml.operators.features import NUMERIC_FEATURES, input_by_roles
 from landml.plans.landing_jobs import merge_exports, merge_sources
 from landml.plans.modelling import build_model_data
@@ -37,7 +39,7 @@ def test_later_lines_of_undated_files_win(spark, tmp_path):
 def test_roles_of_the_default_input(spark, small_dir):
     data = build_model_data(spark, small_dir)
     got = input_by_roles(merge_sources(spark, small_dir), "user_id", "label", ["feature_2"], NUMERIC_FEATURES)
-    want = data.rows.select("user_id", "part", "label", "features")
+    want = data.rows.select("user_id", "part", "label", vector_to_array("features").alias("features"))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
