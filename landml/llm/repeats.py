@@ -37,7 +37,7 @@ GRAM = 32
 # Windows that may name the same gram start within so many bytes before it.
 REACH = LENGTH - GRAM
 # Longer texts are read in overlapping parts of this size; a suffix array covers about as much.
-PART = 4 << 20
+PART = 512 << 10
 SPREAD = BASE.view(np.int64)
 CONTEXT = "gram bigint, context bigint, row bigint, start bigint, size bigint"
 
