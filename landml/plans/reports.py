@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landml.functions.profile_json import PROFILE_FIELDS, fails_type, is_present, json_fields_struct, with_field_kinds
-from landml.functions.text import text_to_double, text_to_int_trunc
+from landml.functions.text import is_nan_value, text_to_double, text_to_int_trunc
 from landml.operators.parsing import nonblank, with_keyed_doubles, with_keyed_parse, with_label_int, with_label_parse
 from landml.operators.profiling import (
     class_balance as balance,
@@ -87,64 +88,70 @@ def class_balance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_by_group(P.merged(spark, data_dir), "feature_2")
 
 
+def spec_rows(spark: SparkSession, data_dir: str) -> dict[str, list]:
+    """Column specifications by export; ``column_specs`` is a fixed table of a dozen column roles."""
+    by_source: dict[str, list] = {}
+    for r in read_column_specs(spark, data_dir).collect():
+        by_source.setdefault(r["source_name"], []).append(r)
+    return by_source
+
+
+def type_checks(lines: DataFrame, source: str, specs: list) -> tuple[DataFrame, list[tuple]]:
+    """Parsed lines of an export, and per specified column whether a line holds a value and whether that fails its type."""
+    checks = []
+    if source == "profile":
+        names = [r["column_name"] for r in specs]
+        df = with_field_kinds(lines.where(F.col("_m").isNotNull()), "_m", names)
+        for r in specs:
+            n = r["column_name"]
+            v, k = F.col("_m")[n], F.col(f"_k_{n}")
+            checks.append((r, is_present(k), fails_type(v, k, n, r["target_type"])))
+        return df, checks
+    for r in specs:
+        name = r["column_name"]
+        text = F.col(name) if name == "user_id" else F.col(f"{name}_text" if source == "keyed" else "label_text")
+        present = text.isNotNull()
+        if name == "user_id":
+            failed = present & (text == "")
+        elif r["target_type"] in ("int", "bigint"):
+            failed = present & text_to_int_trunc(text).isNull() & ~is_nan_value(text, "string")
+        else:
+            failed = present & text_to_double(text).isNull()
+        checks.append((r, present, failed))
+    return lines, checks
+
+
+def checked_lines(lines: DataFrame, source: str, specs: list, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct non-blank lines of an export, parsed as far as ``type_checks`` needs, with the columns ``keep``."""
+    lines = nonblank(lines).select("file_name", "line_no", "value", *keep)
+    if source == "profile":
+        parsed = json_fields_struct(F.col("value"), [r["column_name"] for r in specs])
+        return one_per_line(lines.select("file_name", "line_no", *keep, parsed.alias("_m")))
+    return one_per_line(with_keyed_parse(lines) if source == "keyed" else with_label_parse(lines))
+
+
 def audit_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per specified column: present values and those that fail the intended type.
 
     Profile fields are checked on JSON lines, keyed and label fields on all
-    parsed lines; each export is scanned once for all of its columns.
+    parsed lines; each export is scanned once for all of its columns. NaN is a
+    number, also where a whole number is meant.
     """
-    specs = read_column_specs(spark, data_dir)
-    # column_specs is a fixed table of a dozen column roles; its rows drive the checks.
-    spec_rows = specs.select("column_name", "source_name", "target_type").collect()
-    by_source: dict[str, list] = {}
-    for r in spec_rows:
-        by_source.setdefault(r["source_name"], []).append(r)
     frames = []
-    for source, rows in by_source.items():
-        lines = nonblank(read_lines(spark, data_dir, source))
-        checks = []
-        if source == "profile":
-            names = [r["column_name"] for r in rows]
-            df = one_per_line(
-                lines.select("file_name", "line_no", json_fields_struct(F.col("value"), names).alias("_m"))
-            ).where(F.col("_m").isNotNull())
-            df = with_field_kinds(df, "_m", names)
-            for r in rows:
-                n = r["column_name"]
-                v, k = F.col("_m")[n], F.col(f"_k_{n}")
-                checks.append((r, is_present(k), fails_type(v, k, n, r["target_type"])))
-        else:
-            df = one_per_line(with_keyed_parse(lines) if source == "keyed" else with_label_parse(lines))
-            for r in rows:
-                name = r["column_name"]
-                text = F.col(name) if name == "user_id" else F.col(
-                    f"{name}_text" if source == "keyed" else "label_text"
-                )
-                present = text.isNotNull()
-                if name == "user_id":
-                    failed = present & (text == "")
-                elif r["target_type"] in ("int", "bigint"):
-                    failed = present & text_to_int_trunc(text).isNull()
-                else:
-                    failed = present & text_to_double(text).isNull()
-                checks.append((r, present, failed))
+    for source, specs in spec_rows(spark, data_dir).items():
+        df, checks = type_checks(checked_lines(read_lines(spark, data_dir, source), source, specs), source, specs)
         aggs = []
         for i, (_, present, failed) in enumerate(checks):
             aggs += [F.count_if(present).alias(f"p{i}"), F.count_if(failed).alias(f"f{i}")]
-        one = df.agg(*aggs)
         structs = [
             F.struct(
-                F.lit(r["column_name"]).alias("column_name"), F.lit(r["source_name"]).alias("source_name"),
-                F.lit(r["target_type"]).alias("target_type"), F.col(f"p{i}").alias("n_present"),
-                F.col(f"f{i}").alias("n_failed"),
+                *(F.lit(r[c]).alias(c) for c in ("column_name", "source_name", "target_type")),
+                F.col(f"p{i}").alias("n_present"), F.col(f"f{i}").alias("n_failed"),
             )
             for i, (r, _, _) in enumerate(checks)
         ]
-        frames.append(one.select(F.inline(F.array(*structs))))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        frames.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def missing_counts_per_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,17 +16,21 @@ for large key counts.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from landml.operators.ingest import quarantine_rows
 from landml.operators.parsing import classify_lines
 from landml.plans.pipeline import FEATURES_BY_SOURCE, MERGED_COLUMNS
+from landml.plans.workspace import read_if_exists
 from landml.sources.landing import LINE_COLUMNS
 from landml.functions.text import utc_hour
-from landml.streaming.changelog import changelog_writer, latest
+from landml.streaming.changelog import FOLD_EVERY, changelog_writer, latest
 
 LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, value string"
 ORDER = ["file_date", "file_name", "line_no"]
@@ -37,6 +41,13 @@ def read_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(LINE_SCHEMA).parquet(folder).select(*LINE_COLUMNS)
 
 
+def _keep_changes(table: DataFrame, name: str, work_dir: str, key: list[str], fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Write the changes of a streaming aggregation until its input is consumed; returns the maintained table."""
+    changes = os.path.join(work_dir, name)
+    _run(table.writeStream.outputMode("update").foreachBatch(changelog_writer(changes, key, fold_every)), name, work_dir)
+    return latest(table.sparkSession, changes, key, table.schema)
+
+
 def _run(writer, name: str, work_dir: str) -> None:
     query = (
         writer.option("checkpointLocation", os.path.join(work_dir, "checkpoints", name))
@@ -70,7 +81,7 @@ def _current_stream(classified: DataFrame, source: str) -> DataFrame:
     return agg.select("user_id", *[F.col("_w")[c].alias(c) for c in payload if c != "file_date"])
 
 
-def stream_current(spark: SparkSession, landing_dir: str, work_dir: str, source: str) -> DataFrame:
+def stream_current(spark: SparkSession, landing_dir: str, work_dir: str, source: str, fold_every: int = FOLD_EVERY) -> DataFrame:
     """Keep the current row per user of one export from its landing folder; returns the table.
 
     Late lines from older files never replace newer ones because the winner is
@@ -78,10 +89,7 @@ def stream_current(spark: SparkSession, landing_dir: str, work_dir: str, source:
     """
     stream = classify_lines(read_landing_stream(spark, landing_dir), source)
     _quarantine(stream, work_dir, source)
-    changes = os.path.join(work_dir, f"current_{source}")
-    current = _current_stream(stream, source)
-    _run(current.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), f"current_{source}", work_dir)
-    return latest(spark, changes, ["user_id"])
+    return _keep_changes(_current_stream(stream, source), f"current_{source}", work_dir, ["user_id"], fold_every)
 
 
 def stream_profile_upsert(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
@@ -120,9 +128,7 @@ def stream_merge_sources(spark: SparkSession, landing_dirs: dict[str, str], work
         union = union.unionByName(p)
     aggs = [F.max_by(F.col(s), F.when(F.col("src") == s, F.col("ord"))).alias(s) for s in ("profile", "keyed", "label")]
     per_user = union.groupBy("user_id").agg(*aggs)
-    changes = os.path.join(work_dir, "merged")
-    _run(per_user.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), "merged", work_dir)
-    cur = latest(spark, changes, ["user_id"])
+    cur = _keep_changes(per_user, "merged", work_dir, ["user_id"])
     complete = cur.where(F.col("profile").isNotNull() & F.col("keyed").isNotNull() & F.col("label").isNotNull())
     return complete.select(
         "user_id", *[F.col(f"profile.feature_{i}").alias(f"feature_{i}") for i in range(1, 9)],
@@ -148,20 +154,73 @@ def stream_line_quality(spark: SparkSession, landing_dirs: dict[str, str], work_
     counts = lines.groupBy("source", utc_hour("arrived_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if("is_blank").alias("n_blank"), F.count_if("is_valid").alias("n_valid")
     )
-    changes = os.path.join(work_dir, "line_quality")
-    _run(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), "line_quality", work_dir)
-    out = latest(spark, changes, ["source", "hour"])
+    out = _keep_changes(counts, "line_quality", work_dir, ["source", "hour"])
     return out.select("source", "hour", "n_lines", "n_blank", "n_valid",
                       (F.col("n_lines") - F.col("n_blank") - F.col("n_valid")).alias("n_invalid"))
 
 
+NEWEST = "file_date string, file_name string, line_no bigint, label int"
+
+
+def _label_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One user's effect on the class counts: a new label adds to its class, a correction also takes from the old one."""
+    known = state.get if state.exists else None
+    newest = known
+    for frame in frames:
+        for row in frame[["file_date", "file_name", "line_no", "label"]].itertuples(index=False, name=None):
+            if newest is None or row[:3] > newest[:3]:
+                newest = row
+    if newest is not None and newest != known:
+        state.update(newest)
+        if known is None or known[3] != newest[3]:
+            moves = [(newest[3], 1)] + ([(known[3], -1)] if known else [])
+            yield pd.DataFrame(moves, columns=["label", "change"])
+
+
 def stream_class_balance(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
-    """Class balance of the current labels that the stream maintains; a correction moves its user to the other class."""
-    labels = stream_current(spark, landing_dir, work_dir, "label")
-    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
+    """Class balance of the current labels as label lines stream in; a correction moves its user to the other class.
+
+    Each user's newest label is kept as state. What a micro-batch writes are
+    the changes of the class counts, so the balance is a sum over a few rows
+    per batch and never counts all users again.
+    """
+    stream = classify_lines(read_landing_stream(spark, landing_dir), "label")
+    _quarantine(stream, work_dir, "label")
+    labels = stream.where("is_valid").select(
+        "user_id", F.coalesce(F.col("file_date").cast("string"), F.lit("")).alias("file_date"), "file_name", "line_no", "label"
+    )
+    moves = labels.groupBy("user_id").applyInPandasWithState(
+        _label_changes, "label int, change bigint", NEWEST, "update", GroupStateTimeout.NoTimeout
+    )
+    path = os.path.join(work_dir, "class_changes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("label").agg(F.sum("change").alias("change"))
+        sums.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+    _run(moves.writeStream.outputMode("update").foreachBatch(write), "class_changes", work_dir)
+    changes = read_if_exists(spark, path, "label int, change bigint")
+    if changes is None:
+        changes = spark.createDataFrame([], "label int, change bigint")
+    counts = changes.groupBy("label").agg(F.sum("change").alias("n_users")).where("n_users > 0")
     # At most one row per class.
     total = F.sum("n_users").over(Window.partitionBy())
-    return counts.select(F.col("label").cast("int"), "n_users", (F.col("n_users") / total).alias("fraction"))
+    return counts.select("label", "n_users", (F.col("n_users") / total).alias("fraction"))
+
+
+def stream_snapshots(spark: SparkSession, landing_dirs: dict[str, str], work_dir: str, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Current line of every user and export, from snapshots that the streams fold while they run.
+
+    Columns of the other exports are null.
+    """
+    frames = []
+    for source, folder in landing_dirs.items():
+        current = stream_current(spark, folder, work_dir, source, fold_every)
+        values = [
+            (F.col(c) if c in FEATURES_BY_SOURCE[source] else F.lit(None)).cast(_type(c)).alias(c) for c in MERGED_COLUMNS if c != "user_id"
+        ]
+        frames.append(current.select(F.lit(source).alias("source"), "user_id", "file_name", "line_no", *values))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def stream_quarantine_counts(spark: SparkSession, landing_dirs: dict[str, str], work_dir: str) -> DataFrame:
@@ -169,6 +228,4 @@ def stream_quarantine_counts(spark: SparkSession, landing_dirs: dict[str, str],
     parts = [quarantine_rows(classify_lines(read_landing_stream(spark, folder), source)) for source, folder in landing_dirs.items()]
     lines = reduce(DataFrame.unionByName, parts).dropDuplicates(["source", "file_name", "line_no"])
     counts = lines.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
-    changes = os.path.join(work_dir, "quarantine_counts")
-    _run(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)), "quarantine_counts", work_dir)
-    return latest(spark, changes, ["source", "reason"]).select("source", "reason", "n_lines")
+    return _keep_changes(counts, "quarantine_counts", work_dir, ["source", "reason"]).select("source", "reason", "n_lines")

@@ -3,14 +3,16 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from landml.plans import landing_jobs as L
 from landml.plans import pipeline as P
+from landml.plans.buckets import last_version
 from landml.plans.incremental import StopRequested, arrival_batch, current_rows, run_incremental
 from landml.plans.workspace import new_run_dir
 from landml.sources.landing import LANDING_TABLES, read_lines
-from landml.streaming import jobs
+from landml.streaming import changelog, jobs
 
 
 def deliver_in_waves(spark, data_dir, sources, work):
@@ -119,3 +121,41 @@ def test_lines_that_land_in_a_committed_window_are_taken_up(spark, small_dir):
     for source in LANDING_TABLES:
         assert rows(grown[source], cols) == rows(single[source], cols)
         assert rows(again[source], cols) == rows(single[source], cols)
+
+
+def test_snapshots_hold_the_current_state_across_a_stopped_fold(spark, odd_dir, monkeypatch):
+    sources = ["profile", "keyed", "label"]
+    work = new_run_dir(spark, "test-snapshots")
+    folders, waves = deliver_in_waves(spark, odd_dir, sources, work)
+    waves[0]()
+    jobs.stream_snapshots(spark, folders, work, fold_every=1)
+    waves[1]()
+    with monkeypatch.context() as patch:
+
+        def stopped(*args, **kwargs):
+            raise RuntimeError("stopped inside a fold")
+
+        patch.setattr(changelog, "merge_buckets", stopped)
+        with pytest.raises(StreamingQueryException):
+            jobs.stream_snapshots(spark, folders, work, fold_every=1)
+    got = jobs.stream_snapshots(spark, folders, work, fold_every=1)
+    values = [c for c in P.MERGED_COLUMNS if c != "user_id"]
+    expected = []
+    for source, job in zip(sources, (L.upsert_current_profiles, L.upsert_current_keyed_features, L.upsert_current_labels), strict=True):
+        for r in job(spark, odd_dir).collect():
+            expected.append(str((source, r.user_id, r.file_name, r.line_no, *(r[v] if v in r else None for v in values))))
+    assert sorted(str(tuple(r)) for r in got.collect()) == sorted(expected)
+    for source in sources:
+        path = os.path.join(work, f"current_{source}")
+        version, folded = last_version(spark, f"{path}_snapshot")
+        later = changelog._changes_after(spark, path, folded)
+        assert version == 1 and folded == 0 and {r[0] for r in later.select("batch_id").distinct().collect()} == {1}
+
+
+def test_streams_over_folders_without_files(spark, tmp_path):
+    folders = {s: str(tmp_path / s) for s in ("profile", "keyed", "label")}
+    for s in folders:
+        (tmp_path / s).mkdir()
+    work = new_run_dir(spark, "test-no-files")
+    assert jobs.stream_quarantine_counts(spark, folders, work).collect() == []
+    assert jobs.stream_class_balance(spark, folders["label"], work).collect() == []
