@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landml.llm.rows import free_name, number_rows
 from landml.plans.workspace import new_run_dir, write_table
 
+SPACES = " \t\r\x0b\x0c"
 # log2 of the sketch's registers, and how many standard errors count as near.
 SKETCH_BITS = 12
 NEAR = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -47,7 +48,7 @@ def boilerplate_lines(rows: DataFrame, min_sites: int, folder: str) -> DataFrame
 
     The first occurrence of a line, in the order of the rows, is never listed.
     """
-    hashed = F.transform(text_lines(F.col("text")), lambda s: F.xxhash64(F.trim(F.regexp_replace(s, "\r", ""))))
+    hashed = F.transform(text_lines(F.col("text")), lambda s: F.xxhash64(F.trim(s, F.lit(SPACES))))
     lines = rows.select("row", "site", F.posexplode(hashed).alias("place", "line")).where(F.col("line") != F.xxhash64(F.lit("")))
     often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites).select("line")
     # Tables of known size: Spark sends them to all tasks if they are small, and else splits a line that fills one.

@@ -142,6 +142,13 @@ def test_shared_lines_go_but_for_the_first(spark, docs, empty):
     assert drop_shared_lines(empty)[0].count() == 0
 
 
+def test_lines_are_compared_without_the_white_space_around_them(spark):
+    # Made-up pages that indent the same line in different ways.
+    pages = [(i, f"own {i}\n{indent}menu{end}", f"s{i}", None, None) for i, (indent, end) in enumerate([("", ""), ("\t", "\r"), ("  ", " "), ("\t ", "\t")])]
+    cleaned, n = drop_shared_lines(spark.createDataFrame(pages, SCHEMA), min_sites=4)
+    assert sorted((r.doc_id, r[n]) for r in cleaned.collect()) == [(0, 0), (1, 1), (2, 1), (3, 1)]
+
+
 def test_edited_copies_of_items_are_found(spark, docs, empty):
     items = [(i, " ".join(f"w{i}x{k}" if k % 3 else WORDS[k % 17] for k in range(30))) for i in range(6)]
     edited = []
