@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from landml.plans.workspace import new_run_dir, write_table
 
+# Far more than any number of links needs; reaching it means that something else is wrong.
+ROUNDS = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (bigint ``a``, ``b``); a component's name is its smallest node.
@@ -23,12 +26,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder = new_run_dir(links.sparkSession, "components")
     edges = write_table(_downward(links), os.path.join(folder, "0"))
     seen = _state(edges)
-    for k in range(1, 100):
+    for k in range(1, ROUNDS):
         edges = write_table(_small_star(_large_star(edges)), os.path.join(folder, str(k)))
         now = _state(edges)
         if now == seen:
             break
         seen = now
+    else:
+        raise RuntimeError(f"components are still growing after {ROUNDS} rounds")
     roots = edges.select(F.col("lo").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
 
