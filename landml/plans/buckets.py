@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from landml.plans.workspace import read_if_exists
 
+LEAST_BUCKETS = 4
+ROWS_PER_BUCKET = 1_000_000
 MANIFEST = "bucket int, version int, buckets int, note bigint, v int"
 
 
@@ -53,16 +55,17 @@ def read_buckets(spark: SparkSession, folder: str, version: int | None = None, o
 
 def merge_buckets(
     batch: DataFrame, folder: str, key: list[str], merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    version: int, previous: int, buckets: int = 32, note: int | None = None,
+    version: int, previous: int, buckets: int | None = None, note: int | None = None,
 ) -> DataFrame:
     """Write ``version`` of the table: ``previous`` with ``batch`` merged in; returns the whole table.
 
     ``merge(old, new)`` gets the rows of the touched buckets and the batch. The
-    number of buckets is fixed by the first version.
+    first version fixes the number of buckets: ``buckets``, or one for every
+    million rows of its batch.
     """
     spark = batch.sparkSession
     rows = _manifest(spark, folder, previous) if previous else []
-    buckets = rows[0]["buckets"] if rows else buckets
+    buckets = rows[0]["buckets"] if rows else buckets or max(LEAST_BUCKETS, batch.count() // ROWS_PER_BUCKET)
     # At most one row for each bucket.
     touched = {r[0] for r in batch.select(bucket_of(key, buckets)).distinct().collect()}
     old = read_buckets(spark, folder, previous, touched) if rows else None

@@ -48,7 +48,7 @@ def _changes_after(spark: SparkSession, path: str, folded: int | None) -> DataFr
     return changes if folded is None else changes.where(F.col("batch_id") > folded)
 
 
-def fold_changes(spark: SparkSession, path: str, key: list[str], buckets: int = 32) -> None:
+def fold_changes(spark: SparkSession, path: str, key: list[str]) -> None:
     """Fold all complete micro-batches into the snapshot.
 
     The newest batch may still be written again after a failure, so it waits
@@ -61,7 +61,7 @@ def fold_changes(spark: SparkSession, path: str, key: list[str], buckets: int =
     if newest is None or newest - 1 <= (-1 if folded is None else folded):
         return
     done = changes.where(F.col("batch_id") < newest)
-    merge_buckets(done, folder, key, lambda old, new: _newest(old, new, key), version + 1, version, buckets, note=newest - 1)
+    merge_buckets(done, folder, key, lambda old, new: _newest(old, new, key), version + 1, version, note=newest - 1)
 
 
 def latest(spark: SparkSession, path: str, key: list[str], schema: StructType) -> DataFrame:
