@@ -11,15 +11,16 @@ import xxhash
 from tokenizers import Tokenizer
 
 import landml.llm.simhash as simhash_module
+import landml.llm.toxicity as toxicity_module
 from landml.llm.contamination import drop_contaminated, find_contamination
 from landml.llm.lines import drop_shared_lines
 from landml.llm.packing import pack
-from landml.llm.quality import keep_good_documents, kth_greatest
+from landml.llm.quality import keep_good_documents, kth_greatest, resample
 from landml.llm.repeats import remove_repeats
 from landml.llm.simhash import keep_first_copies, near_duplicates, trie_join
 from landml.llm.suffixes import suffix_order, words_at
 from landml.llm.token_counts import count_tokens
-from landml.llm.toxicity import ExampleIndex, learn, score_toxicity
+from landml.llm.toxicity import ExampleIndex, learn, score_toxicity, text_terms
 
 SCHEMA = "doc_id bigint, text string, source string, score string, row string"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho".split()
@@ -208,6 +209,11 @@ def test_resampling_keeps_good_documents(spark, docs, empty):
     ids = {r.doc_id for r in kept.collect()}
     assert kept.columns == many.columns
     assert len(ids & set(range(300))) >= 297 and len(ids - set(range(300))) <= 3
+    # A smaller draw takes the greatest ratios, but for the noise, which rarely passes 10.
+    scored, drawn = resample(many, labels, keep=50)
+    ratios = sorted((r.log_ratio for r in scored.collect()), reverse=True)
+    few = [r.log_ratio for r in scored.where(drawn).collect()]
+    assert len(few) == 50 and min(few) > ratios[49] - 20 and ratios[0] > ratios[100] > ratios[200]
     assert keep_good_documents(docs, labels.limit(0)).count() == docs.count()
     assert keep_good_documents(empty, labels).count() == 0
 
@@ -220,22 +226,32 @@ def test_kth_greatest(spark):
     assert kth_greatest(keys, 5_000) == -np.inf
 
 
-def test_nearest_examples_are_exact():
-    choice = random.Random(4)
-    terms = [(w, 0) for w in WORDS]
-    weights = {t: 1 + choice.random() for t in terms}
-    examples = [(i, i % 2, choice.sample(terms, choice.randint(1, 6))) for i in range(500)]
-    index = ExampleIndex(weights, examples)
-
-    def vector(held):
-        v = np.array([weights[t] * (t in held) for t in terms])
-        return v / np.linalg.norm(v)
-
-    held = np.array([vector(next(e[2] for e in examples if e[0] == i)) for i in index.ids])
-    for _ in range(20):
-        query = choice.sample(terms, 4)
-        cosines = index.closest(query)[1]
-        assert np.allclose(cosines, np.sort(held @ vector(query))[::-1][:15])
+@pytest.mark.parametrize("words_in_use", [40, 4_000])
+def test_nearest_examples_are_exact(monkeypatch, words_in_use):
+    """The index finds the same cosines as whole TF-IDF vectors compared one by one."""
+    monkeypatch.setattr(toxicity_module, "BLOCK", 32)
+    choice = random.Random(words_in_use)
+    names = [f"{a}{b}{c}{d}" for a, b, c, d in itertools.product("bcdfghklmn", "aeiou", "bdgklmnprs", "aeiouyw")]
+    names = choice.sample(names, min(words_in_use, len(names)))
+    texts = [" ".join(choice.choices(names, k=choice.randint(1, 120))) for _ in range(900)] + ["", None]
+    seen = sorted({t for text in texts for t in text_terms(text)})
+    weights = {t: 0.5 + choice.random() * choice.choice([1, 10]) for t in seen}
+    place = {t: k for k, t in enumerate(weights)}
+
+    def vector(text):
+        v = np.zeros(len(seen))
+        v[[place[t] for t in text_terms(text) if t in place]] = 1
+        v *= list(weights.values())
+        return v / (np.linalg.norm(v) or 1)
+
+    index = ExampleIndex(weights, list(range(len(texts))), [k % 2 for k in range(len(texts))], [np.flatnonzero(vector(t)) for t in texts])
+    held = np.array([vector(t) for t in texts])
+    for query in [*texts[:20], *(" ".join(choice.choices(names, k=30)) + " unknownword" for _ in range(20))]:
+        found, cosines = index.closest(index.terms(query))
+        all_cosines = held @ vector(query)
+        best = np.sort(all_cosines)[::-1][:15]
+        assert np.allclose(cosines, best[best > 1e-12])
+        assert np.allclose(all_cosines[index.ids[found]], cosines)
 
 
 def test_toxicity_on_held_out_texts(spark, docs, empty):
