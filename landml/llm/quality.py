@@ -64,55 +64,58 @@ def feature_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
 
-def log_ratios(counts: np.ndarray, target_docs: int) -> np.ndarray:
-    """The log of target over raw probability of each feature, from ``(2, FEATURES)`` counts, smoothed towards the raw text.
-
-    The target sample draws whole documents, so its mix of languages and
-    topics is off by chance, the more the fewer they are. Features that the
-    sample has get an allowance for that error; else it would add up over a
-    long text.
-    """
-    allowance = 5 / np.sqrt(max(target_docs, 1))
+def log_ratios(counts: np.ndarray) -> np.ndarray:
+    """The log of target over raw probability of each feature, from ``(2, FEATURES)`` counts, smoothed towards the raw text."""
     raw, target = counts.astype(float) + [[0.5], [0]]
     out = np.zeros(FEATURES)
     for part in (slice(BUCKETS), slice(BUCKETS, FEATURES)):
         p = raw[part] / raw[part].sum()
         prior = min(100.0, target[part].sum() + 1)
-        out[part] = np.log((target[part] + prior * p) / (target[part].sum() + prior) / p) + allowance * (target[part] > 0)
+        out[part] = np.log((target[part] + prior * p) / (target[part].sum() + prior) / p)
     return out
 
 
+def tolerant(ratios: np.ndarray, counts: np.ndarray, target_docs: int) -> np.ndarray:
+    """The log ratios with the benefit of the doubt, to estimate how many documents are good.
+
+    The target sample draws whole documents, so its mix of languages and
+    topics is off by chance, the more the fewer they are. Over a long text
+    that error adds up, so features that the sample has are raised by it.
+    """
+    return ratios + 5 / np.sqrt(max(target_docs, 1)) * (counts[1] > 0)
+
+
 class QualityModel:
-    """The fitted ratio model; ``share`` is the share of good rows among the labelled ones."""
+    """The fitted ratio model: the log ratio of each feature, the same with the benefit of the doubt, and the share of good rows among labelled ones."""
 
-    def __init__(self, weights: np.ndarray, share: float):
-        self.weights, self.share = weights, share
+    def __init__(self, ratios: np.ndarray, doubtful: np.ndarray, share: float):
+        self.ratios, self.doubtful, self.share = ratios, doubtful, share
 
-    def log_ratio(self, text: Column) -> Column:
-        """How much likelier a text is under the target model than under the raw one, as a log."""
-        weights = self.weights
+    def scores(self, text: Column) -> Column:
+        """``(log_ratio, chance)``: how much likelier a text is under the target model than under the raw one, and the chance that it is good."""
+        ratios, doubtful, prior = self.ratios, self.doubtful, float(np.log(self.share))
 
-        def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def totals(weights: np.ndarray, packed: PackedText, features: tuple) -> np.ndarray:
+            gram, inside, again, of = features
+            sums = np.r_[0, np.cumsum(weights[gram] * inside)]
+            return sums[packed.end] - sums[packed.start] + np.bincount(of, weights[again], len(packed.end))
+
+        def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for series in texts:
-                values, out, start = series.tolist(), [], 0
+                values, out, start = series.tolist(), [np.zeros((2, 0))], 0
                 while start < len(values):
                     end, size = start, 0
                     while end < len(values) and (end == start or size < 1 << 20):
                         size += len(values[end] or "")
                         end += 1
                     packed = PackedText(values[start:end])
-                    gram, inside, again, of = _features(packed)
-                    sums = np.r_[0, np.cumsum(weights[gram] * inside)]
-                    words = np.bincount(of, weights[again], len(packed.end))
-                    out.append(sums[packed.end] - sums[packed.start] + words)
+                    features = _features(packed)
+                    out.append(np.stack([totals(w, packed, features) for w in (ratios, doubtful)]))
                     start = end
-                yield pd.Series(np.concatenate(out) if out else np.zeros(0))
-
-        return F.pandas_udf(scored, "double")(text.cast("string"))
+                ratio, kind = np.concatenate(out, axis=1)
+                yield pd.DataFrame({"log_ratio": ratio, "chance": np.exp(np.minimum(0, kind + prior))})
 
-    def log_chance(self, log_ratio: Column) -> Column:
-        """The log of the chance that a document is good: its weight times the share of good ones, 1 at most."""
-        return F.least(F.lit(0.0), log_ratio + float(np.log(self.share)))
+        return F.pandas_udf(scored, "log_ratio double, chance double")(text.cast("string"))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_target: int = 20_000) -> QualityModel:
@@ -130,13 +133,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     counts = np.zeros((2, FEATURES), np.int64)
     for feature, raw, hits in feature_counts(flagged.select("text", F.coalesce("target", F.lit(False)).alias("target"))).collect():
         counts[:, feature] = raw, hits
-    return QualityModel(log_ratios(counts, min(good, max_target)), good / n if good else 1.0)
+    ratios = log_ratios(counts)
+    return QualityModel(ratios, tolerant(ratios, counts, min(good, max_target)), good / n if good else 1.0)
 
 
-def gumbel_key(log_chance: Column, *identity: Column, seed: int = 0) -> Column:
-    """The log chance plus Gumbel noise that depends only on the row's identity, so that a rerun draws the same."""
+def gumbel_key(log_weight: Column, *identity: Column, seed: int = 0) -> Column:
+    """The log weight plus Gumbel noise that depends only on the row's identity, so that a rerun draws the same."""
     uniform = (F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    return log_chance - F.log(-F.log(uniform))
+    return log_weight - F.log(-F.log(uniform))
 
 
 def kth_greatest(keys: DataFrame, k: int, bins: int = 4096, few: int = 10_000) -> float:
@@ -161,23 +165,31 @@ def kth_greatest(keys: DataFrame, k: int, bins: int = 4096, few: int = 10_000) -
 
 
 def resample(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: int | None = None, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: int | None = None,
+    seed: int = 0,
+    carry: list[str] | None = None,
 ) -> tuple[DataFrame, Column]:
     """The documents with their ``log_ratio`` and ``key`` under free names, and the condition that a row is drawn.
 
-    ``keep`` is the number to draw; by default the expected number of good
-    documents, the sum of all chances. Null and empty texts weigh 1. Equal
-    rows share their noise and stay or go together.
+    ``keep`` is the number to draw, those of the greatest ratios first but for
+    the noise; by default the expected number of good documents, the sum of all
+    chances. Null and empty texts have a log ratio of 0. Equal rows share their
+    noise and stay or go together. The result is written, so that each text is
+    scored once; it holds the columns ``carry``, by default all.
     """
     model = fit_quality(docs, labels, id_col, text_col)
-    ratio, key = free_name(docs, "log_ratio"), free_name(docs, "key")
-    scored = docs.withColumn(ratio, model.log_ratio(F.col(text_col)))
-    scored = scored.withColumn(key, gumbel_key(model.log_chance(F.col(ratio)), F.col(id_col), F.col(text_col), seed=seed))
-    chance = F.exp(model.log_chance(F.col(ratio))).alias("chance")
+    ratio, key, chance, scores = (free_name(docs, n) for n in ("log_ratio", "key", "chance", "scores"))
+    scored = docs.withColumn(scores, model.scores(F.col(text_col)))
+    scored = scored.withColumns({ratio: F.col(scores)["log_ratio"], chance: F.col(scores)["chance"]})
+    scored = scored.withColumn(key, gumbel_key(F.col(ratio), F.col(id_col), F.col(text_col), seed=seed))
     folder = new_run_dir(docs.sparkSession, "quality")
-    drawn = write_table(scored.select(F.col(key).alias("key"), chance), os.path.join(folder, "keys"))
-    k = round(drawn.agg(F.sum("chance")).first()[0] or 0) if keep is None else keep
-    return scored, F.col(key) >= kth_greatest(drawn.select("key"), k)
+    scored = write_table(scored.select(*(docs.columns if carry is None else carry), ratio, key, chance), os.path.join(folder, "scored"))
+    k = round(scored.agg(F.sum(chance)).first()[0] or 0) if keep is None else keep
+    return scored.drop(chance), F.col(key) >= kth_greatest(scored.select(key), k)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,5 +201,5 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance weight of every document and whether the resampling keeps it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    scored, drawn = resample(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    scored, drawn = resample(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), carry=["doc_id"])
     return scored.select("doc_id", "log_ratio", "key", drawn.alias("kept"))
