@@ -6,6 +6,8 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,6 +102,12 @@ def hash_bucket(key: str | Column, salt: str, modulus: int) -> Column:
     return (F.conv(hex8, 16, 10).cast("bigint") % F.lit(modulus)).cast("int")
 
 
+def plain_user_id(user_id: str | Column) -> Column:
+    """What all spellings of a user's key have in common: no outer spaces or quotes, lower case, and a ``u`` before bare digits."""
+    plain = F.translate(F.btrim(col_(user_id), F.lit(' "')), string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(plain.rlike(r"\A[0-9]+\z"), F.concat(F.lit("u"), plain)).otherwise(plain)
+
+
 def is_nan_value(c: Column, dtype: str) -> Column:
     """NaN test by column type: doubles and floats directly, text when it reads as NaN."""
     if dtype in ("double", "float"):

@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landml.functions.profile_json import PROFILE_FIELDS, fails_type, is_present, json_fields_struct, with_field_kinds
-from landml.functions.text import is_nan_value, text_to_double, text_to_int_trunc
+from landml.functions.text import is_nan_value, plain_user_id, text_to_double, text_to_int_trunc
 from landml.operators.parsing import nonblank, with_keyed_doubles, with_keyed_parse, with_label_int, with_label_parse
 from landml.operators.profiling import (
     class_balance as balance,
@@ -219,6 +219,21 @@ def source_coverage_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("in_all", (F.col("n_profile") > 0) & (F.col("n_keyed") > 0) & (F.col("n_label") > 0))
 
 
+def find_respelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that differ only in spelling from another one, with their usable lines per export.
+
+    ``lost`` marks users who have lines in all three exports, but under no
+    single spelling, so that the merge by exact key lacks them. Lines are
+    counted per spelling first; a user then has one row for each.
+    """
+    spellings = source_coverage_per_user(spark, data_dir).withColumn("plain_id", plain_user_id("user_id"))
+    user = Window.partitionBy("plain_id")
+    counts = ["n_profile", "n_keyed", "n_label"]
+    everywhere = reduce(Column.__and__, [F.sum(c).over(user) > 0 for c in counts])
+    found = spellings.withColumns({"_n": F.count(F.lit(1)).over(user), "lost": everywhere & ~F.bool_or("in_all").over(user)})
+    return found.where("_n > 1").select("user_id", "plain_id", *counts, "lost")
+
+
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact usable line count and HyperLogLog++ distinct user estimate (rsd 1%) per export."""
     frames = [

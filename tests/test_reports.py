@@ -3,6 +3,8 @@
 import hashlib
 import math
 import statistics
+from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -119,6 +121,40 @@ def test_split_and_vocabulary(spark, odd):
     assert len(folds) == len(train)
 
 
+def respelled(per):
+    """Expected rows of the respelling report, from the usable lines of each export by key."""
+    groups = {}
+    for u in set().union(*per):
+        plain = "".join(c.lower() if "A" <= c <= "Z" else c for c in u.strip(' "'))
+        groups.setdefault(f"u{plain}" if plain and set(plain) <= set("0123456789") else plain, []).append(u)
+    out = set()
+    for plain, users in groups.items():
+        lost = all(any(u in s for u in users) for s in per) and not any(all(u in s for s in per) for u in users)
+        out |= {(u, plain, *(s.get(u, 0) for s in per), lost) for u in users if len(users) > 1}
+    return out
+
+
+def test_respelled_users(spark, odd_dir, tmp_path):
+    # Made-up lines: u1 is lost by its spellings, u2 is not, u3 has one spelling only.
+    exports = {
+        "profile": ['{"user_id": 1}', '{"user_id": "u2"}', '{"user_id": "U2 "}', '{"user_id": "u3"}'],
+        "keyed": [f"user_id={u}feature_9=1feature_10=2" for u in ("u1", "u2", "u3")],
+        "label": ["U1\t1", "u2\t0", "u3\t1"],
+    }
+    for source, lines in exports.items():
+        rows = [(f"{source}/2026-01-01/a.txt", i + 1, datetime(2026, 1, 2), v) for i, v in enumerate(lines)]
+        table = spark.createDataFrame(rows, "file_name string, line_no bigint, arrived_at timestamp, value string")
+        table.write.parquet(str(tmp_path / f"{source}_lines.parquet"))
+    got = {tuple(r) for r in R.find_respelled_users(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("1", "u1", 1, 0, 0, True), ("u1", "u1", 0, 1, 0, True), ("U1", "u1", 0, 0, 1, True),
+        ("u2", "u2", 1, 1, 1, False), ("U2 ", "u2", 1, 0, 0, False),
+    }
+    per = [Counter(r["user_id"] for r in brute.classify(odd_dir, s).values() if r["valid"]) for s in exports]
+    rows = [tuple(r) for r in R.find_respelled_users(spark, odd_dir).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == respelled(per)
+
+
 def test_source_coverage_and_duplicates(spark, odd_dir):
     per = {s: {} for s in ("profile", "keyed", "label")}
     for s in per:
