@@ -16,16 +16,14 @@ for large key counts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from landml.operators.ingest import quarantine_rows
 from landml.operators.parsing import classify_lines
+from landml.plans.buckets import merge_buckets
 from landml.plans.pipeline import FEATURES_BY_SOURCE, MERGED_COLUMNS
 from landml.plans.workspace import read_if_exists
 from landml.sources.landing import LINE_COLUMNS
@@ -159,46 +157,49 @@ def stream_line_quality(spark: SparkSession, landing_dirs: dict[str, str], work_
                       (F.col("n_lines") - F.col("n_blank") - F.col("n_valid")).alias("n_invalid"))
 
 
-NEWEST = "file_date string, file_name string, line_no bigint, label int"
-
-
-def _label_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One user's effect on the class counts: a new label adds to its class, a correction also takes from the old one."""
-    known = state.get if state.exists else None
-    newest = known
-    for frame in frames:
-        for row in frame[["file_date", "file_name", "line_no", "label"]].itertuples(index=False, name=None):
-            if newest is None or row[:3] > newest[:3]:
-                newest = row
-    if newest is not None and newest != known:
-        state.update(newest)
-        if known is None or known[3] != newest[3]:
-            moves = [(newest[3], 1)] + ([(known[3], -1)] if known else [])
-            yield pd.DataFrame(moves, columns=["label", "change"])
+def _with_moves(known: DataFrame | None, lines: DataFrame, batch_id: int) -> DataFrame:
+    """Newest label per user, the batch that last moved the user to another class (``moved_in``) and the class left then (``was``)."""
+    new = lines.withColumns({"was": F.lit(None).cast("int"), "moved_in": F.lit(None).cast("bigint")})
+    both = new if known is None else known.unionByName(new)
+    # Known rows, one per user at most, are those that a batch has moved.
+    before = F.max(F.when(F.col("moved_in").isNotNull(), F.struct("moved_in", "was", "label")))
+    newest = F.max_by(F.struct(*ORDER, "label"), F.struct(*ORDER))
+    users = both.groupBy("user_id").agg(newest.alias("_n"), before.alias("_b"))
+    moved = F.col("_b").isNull() | (F.col("_b.label") != F.col("_n.label"))
+    return users.select(
+        "user_id", "_n.*", F.when(moved, F.col("_b.label")).otherwise(F.col("_b.was")).alias("was"),
+        F.when(moved, F.lit(batch_id)).otherwise(F.col("_b.moved_in")).cast("bigint").alias("moved_in"),
+    )
 
 
 def stream_class_balance(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Class balance of the current labels as label lines stream in; a correction moves its user to the other class.
 
-    Each user's newest label is kept as state. What a micro-batch writes are
-    the changes of the class counts, so the balance is a sum over a few rows
-    per batch and never counts all users again.
+    Each user's newest label is kept in a table of key buckets, of which a
+    micro-batch rewrites those of its users. Beside it, a micro-batch writes
+    the changes of the class counts: a new label adds to its class, a
+    correction also takes from the old one. The balance is a sum over a few
+    rows per batch. A batch that runs again after a failure starts from the
+    same version of the table and replaces what it wrote.
     """
     stream = classify_lines(read_landing_stream(spark, landing_dir), "label")
     _quarantine(stream, work_dir, "label")
-    labels = stream.where("is_valid").select(
-        "user_id", F.coalesce(F.col("file_date").cast("string"), F.lit("")).alias("file_date"), "file_name", "line_no", "label"
-    )
-    moves = labels.groupBy("user_id").applyInPandasWithState(
-        _label_changes, "label int, change bigint", NEWEST, "update", GroupStateTimeout.NoTimeout
-    )
-    path = os.path.join(work_dir, "class_changes")
+    labels = stream.where("is_valid").select("user_id", *ORDER, "label")
+    path = os.path.join(work_dir, "class_moves")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("label").agg(F.sum("change").alias("change"))
+        batch = batch.persist()
+        users = merge_buckets(
+            batch, os.path.join(work_dir, "class_of_user"), ["user_id"],
+            lambda known, lines: _with_moves(known, lines, batch_id), batch_id + 1, batch_id,
+        )
+        batch.unpersist()
+        joined, left = F.struct("label", F.lit(1).alias("change")), F.struct(F.col("was").alias("label"), F.lit(-1).alias("change"))
+        moves = users.where(F.col("moved_in") == batch_id).select(F.inline(F.array(joined, left))).where("label is not null")
+        sums = moves.groupBy("label").agg(F.sum("change").alias("change"))
         sums.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
-    _run(moves.writeStream.outputMode("update").foreachBatch(write), "class_changes", work_dir)
+    _run(labels.writeStream.foreachBatch(write), "class_moves", work_dir)
     changes = read_if_exists(spark, path, "label int, change bigint")
     if changes is None:
         changes = spark.createDataFrame([], "label int, change bigint")

@@ -88,6 +88,23 @@ def test_stream_class_balance(spark, odd_dir):
     assert {r["label"]: r["n_users"] for r in got.collect()} == exp
 
 
+def test_class_balance_follows_corrections(spark, tmp_path):
+    """Label lines made up for this test: a correction moves its user, a late older line and a repeat do not."""
+    landing, work = str(tmp_path / "landing"), new_run_dir(spark, "test-corrections")
+    waves = [
+        ([("labels/2026-01-02/a", 1, "u1\t0"), ("labels/2026-01-02/a", 2, "u2\t1"), ("labels/2026-01-02/a", 2, "u2\t1")], {0: 1, 1: 1}),
+        ([("labels/2026-01-03/a", 1, "u1\t1"), ("labels/2026-01-01/a", 1, "u2\t0")], {1: 2}),
+        ([("labels/2026-01-02/a", 2, "u2\t1"), ("labels/2026-01-04/a", 1, "u3\t0"), ("labels/2026-01-04/a", 2, "u1\t0")], {0: 2, 1: 1}),
+    ]
+    for lines, expected in waves:
+        arrived = spark.createDataFrame(lines, "file_name string, line_no bigint, value string").withColumn("arrived_at", F.current_timestamp())
+        arrived.write.mode("append").parquet(landing)
+        got = jobs.stream_class_balance(spark, landing, work)
+        assert {r["label"]: r["n_users"] for r in got.collect()} == expected
+    # Each batch leaves a version of the users' table, so that it can run again from the one before.
+    assert last_version(spark, os.path.join(work, "class_of_user"))[0] == len(waves)
+
+
 def test_resume_after_stop_equals_single_run(spark, small_dir):
     single = current_rows(run_incremental(spark, small_dir, new_run_dir(spark, "test-inc")))
     batches = sorted(r[0] for r in read_lines(spark, small_dir, "label").select(arrival_batch(30)).distinct().collect())
