@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landml.functions.text import col_, double_to_bigint_trunc, strip_ws, text_to_double
+from landml.functions.text import col_, double_to_bigint_trunc, text_to_double
 
 # Profile export fields in output order, with their intended types.
 PROFILE_FIELDS = [
@@ -53,10 +53,13 @@ def _one_object(value: str | Column, schema: str) -> Column:
     White space around the object is allowed; infinite numbers are not JSON.
     """
     v = col_(value)
+    whole = v.rlike(r"(?s)\A\s*\{.*\}\s*\z")
     objects = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<{schema}>", _JSON_OPTIONS)
     outside_strings = F.regexp_replace(v, r'"(?:[^"\\]|\\.)*+"', "")
-    infinite = v.rlike("Infinity|INF") & outside_strings.rlike("Infinity|INF")
-    return F.when(strip_ws(v).rlike(r"(?s)^\{.*\}$") & (F.size(objects) == 1) & ~infinite, objects[0])
+    infinite = (v.contains("Infinity") | v.contains("INF")) & outside_strings.rlike("Infinity|INF")
+    # Named inside a lambda, the parsed text is used twice but computed once.
+    only = F.transform(F.array(F.when(whole & ~infinite, objects)), lambda o: F.when(F.size(o) == 1, o[0]))
+    return only[0]
 
 
 def variant_type(v: Column) -> Column:

@@ -38,19 +38,19 @@ def nonblank(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("value"))
 
 
-def with_profile_parse(lines: DataFrame) -> DataFrame:
-    """Add ``ok``, ``corrupt_record`` and the typed profile fields.
+def with_profile_parse(lines: DataFrame, fields: list[tuple[str, str]] = PROFILE_FIELDS) -> DataFrame:
+    """Add ``ok``, ``corrupt_record`` and the typed profile fields, or only those given.
 
     ``ok`` is true when the line is one JSON object; otherwise the typed fields
     are null and ``corrupt_record`` holds the line. Each line is parsed once
     and each field's kind is computed once.
     """
-    names = [name for name, _ in PROFILE_FIELDS]
+    names = [name for name, _ in fields]
     df = expand_once(lines, {"_m": json_fields_struct(F.col("value"), names)})
     df = with_field_kinds(df, "_m", names)
     ok = F.col("_m").isNotNull()
     typed = {"ok": ok}
-    for name, dtype in PROFILE_FIELDS:
+    for name, dtype in fields:
         typed[name] = F.when(ok, typed_value(F.col("_m")[name], F.col(f"_k_{name}"), name, dtype))
     typed["corrupt_record"] = F.when(~ok, F.col("value"))
     return expand_once(df, typed).drop("_m", *[f"_k_{n}" for n in names])
@@ -69,6 +69,11 @@ def with_keyed_parse(lines: DataFrame) -> DataFrame:
     return df.withColumn("ok", F.col("user_id").isNotNull())
 
 
+def with_keyed_key(lines: DataFrame) -> DataFrame:
+    """Add ``user_id`` alone, as ``with_keyed_parse`` reads it."""
+    return expand_once(lines, {"user_id": marker_value("value", "user_id=", KEYED_MARKERS)})
+
+
 def with_label_parse(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``label_text``, ``label`` and ``ok``."""
     parts = tab_fields("value")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landml.functions.profile_json import json_object_map, kind_of_type, variant_type
+from landml.functions.profile_json import PROFILE_FIELDS, json_object_map, kind_of_type, variant_type
 from landml.operators.ingest import (
     file_validation,
     ingest_rows,
@@ -24,6 +24,7 @@ from landml.operators.joins import audit_counts, joined_key_counts, key_counts,
 from landml.operators.parsing import (
     nonblank,
     with_keyed_doubles,
+    with_keyed_key,
     with_keyed_parse,
     with_label_int,
     with_label_parse,
@@ -254,10 +255,10 @@ def audit_source_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     Left of the first join: JSON profile lines; right: all parsed key=value lines.
     The second join takes the first join's output as left and all parsed label lines as right.
     """
-    profile = read_profile_json(spark, data_dir).where("ok")
-    keyed = parse_keyed_text(spark, data_dir)
-    label = parse_tab_labels(spark, data_dir)
-    pc, kc, lc = key_counts(profile), key_counts(keyed), key_counts(label)
+    profile, keyed, label = (nonblank(read_lines(spark, data_dir, s)) for s in SOURCES)
+    key_field = [(name, dtype) for name, dtype in PROFILE_FIELDS if name == "user_id"]
+    parsed = with_profile_parse(profile, key_field).where("ok"), with_keyed_key(keyed), with_label_parse(label)
+    pc, kc, lc = _written(spark, "audit", *(key_counts(one_per_line(p.select(*LINE_KEY, "user_id"))) for p in parsed))
     first = audit_counts(pc, kc).withColumn("join_name", F.lit("profile_keyed")).withColumn("_order", F.lit(0))
     second = (
         audit_counts(joined_key_counts(pc, kc), lc)

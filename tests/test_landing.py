@@ -6,8 +6,8 @@ import pytest
 
 from landml.functions.tab_labels import tab_fields
 from landml.operators.joins import spread_join
-from landml.operators.parsing import with_profile_parse
 from landml.sources.text_files import read_delivered_files
+from landml.operators.parsing import with_keyed_key, with_keyed_parse, with_profile_parse
 from landml.plans import landing_jobs as L
 from landml.plans.workspace import new_run_dir
 from landml.sources.landing import read_lines
@@ -237,3 +237,15 @@ def test_infer_profile_schema(spark, odd_dir):
         assert got[f]["inferred_type"] == expect, f
     if failing:
         assert got["_corrupt_record"]["n_present"] == failing
+
+
+def test_keys_are_read_alone_as_with_all_fields(spark):
+    """Lines made up for this test, broken ones among them."""
+    profile = ['{"user_id":"u1","feature_1":2}', ' {"user_id": 7}\n', '{"feature_1":1}', '{"user_id":"u1"', '{"user_id":"a"},{"user_id":"b"}',
+               '{"user_id":"Infinity"}', '{"user_id":"u2","feature_1":Infinity}', '[{"user_id":"u3"}]', "null", '{"user_id":null}']
+    lines = spark.createDataFrame([(v,) for v in profile], "value string")
+    whole = with_profile_parse(lines).select("value", "ok", "user_id").collect()
+    assert with_profile_parse(lines, [("user_id", "string")]).select("value", "ok", "user_id").collect() == whole
+    assert [r["user_id"] for r in whole if r["ok"]] == ["u1", "7", None, "Infinity", None]
+    keyed = spark.createDataFrame([("user_id=u1feature_9=3",), ("feature_9=3",), ("feature_9=1user_id= u2 ",)], "value string")
+    assert [r["user_id"] for r in with_keyed_key(keyed).collect()] == [r["user_id"] for r in with_keyed_parse(keyed).collect()] == ["u1", None, "u2"]
