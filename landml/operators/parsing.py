@@ -17,6 +17,7 @@ from landml.functions.tab_labels import binary_label, first_field, second_field,
 from landml.functions.text import file_date, is_blank, text_to_double, text_to_int_trunc
 
 PROFILE_COLUMNS = [name for name, _ in PROFILE_FIELDS]
+PROFILE_KEY = [(name, dtype) for name, dtype in PROFILE_FIELDS if name == "user_id"]
 KEYED_COLUMNS = ["user_id", "feature_9", "feature_10"]
 LABEL_COLUMNS = ["user_id", "label"]
 TYPED_COLUMNS = {"profile": PROFILE_COLUMNS, "keyed": KEYED_COLUMNS, "label": LABEL_COLUMNS}
@@ -97,23 +98,25 @@ def with_label_int(df: DataFrame) -> DataFrame:
     return df.withColumn("label_int", text_to_int_trunc("label_text"))
 
 
-def classify_lines(lines: DataFrame, source: str) -> DataFrame:
+def classify_lines(lines: DataFrame, source: str, features: bool = True) -> DataFrame:
     """Classify distinct lines of one export.
 
     Input: distinct lines ``(file_name, line_no, arrived_at, value, ...)``.
     Output adds ``source``, ``file_date``, ``is_blank``, ``is_valid`` (lands in
     the ingest table), ``reason`` (why a non-blank line is rejected, else null)
-    and the export's typed columns.
+    and the export's typed columns. No feature decides about a line, so callers
+    that only need its status leave them out with ``features=False``, which
+    saves most of the parse.
     """
     blank = is_blank("value")
     df = lines.withColumns({"source": F.lit(source), "file_date": file_date("file_name"), "is_blank": blank})
     if source == "profile":
-        df = with_profile_parse(df)
+        df = with_profile_parse(df, PROFILE_FIELDS if features else PROFILE_KEY)
         valid = F.col("ok") & F.col("user_id").isNotNull() & (F.col("user_id") != "")
         reason = F.when(~F.col("ok"), "not_json").when(~valid, "no_user_id")
     elif source == "keyed":
-        df = with_keyed_doubles(with_keyed_parse(df))
-        valid = F.col("ok")
+        df = with_keyed_doubles(with_keyed_parse(df)) if features else with_keyed_key(df)
+        valid = F.col("user_id").isNotNull()
         reason = F.when(~valid, "no_user_id")
     elif source == "label":
         df = with_label_parse(df)

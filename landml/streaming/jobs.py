@@ -143,7 +143,7 @@ def stream_line_quality(spark: SparkSession, landing_dirs: dict[str, str], work_
     """Valid, invalid and blank distinct lines per export and UTC arrival hour, as a stream."""
     parts = []
     for source, folder in landing_dirs.items():
-        cls = classify_lines(read_landing_stream(spark, folder), source)
+        cls = classify_lines(read_landing_stream(spark, folder), source, features=False)
         parts.append(cls.select("source", "file_name", "line_no", "arrived_at", "is_blank", "is_valid"))
     union = parts[0]
     for p in parts[1:]:

@@ -7,7 +7,7 @@ import pytest
 from landml.functions.tab_labels import tab_fields
 from landml.operators.joins import spread_join
 from landml.sources.text_files import read_delivered_files
-from landml.operators.parsing import with_keyed_key, with_keyed_parse, with_profile_parse
+from landml.operators.parsing import TYPED_COLUMNS, classify_lines, with_keyed_key, with_keyed_parse, with_profile_parse
 from landml.plans import landing_jobs as L
 from landml.plans.workspace import new_run_dir
 from landml.sources.landing import read_lines
@@ -249,3 +249,21 @@ def test_keys_are_read_alone_as_with_all_fields(spark):
     assert [r["user_id"] for r in whole if r["ok"]] == ["u1", "7", None, "Infinity", None]
     keyed = spark.createDataFrame([("user_id=u1feature_9=3",), ("feature_9=3",), ("feature_9=1user_id= u2 ",)], "value string")
     assert [r["user_id"] for r in with_keyed_key(keyed).collect()] == [r["user_id"] for r in with_keyed_parse(keyed).collect()] == ["u1", None, "u2"]
+
+
+@pytest.mark.parametrize("source", ["profile", "keyed", "label"])
+def test_status_of_a_line_needs_no_features(spark, source):
+    """Lines made up for this test, broken ones among them."""
+    values = {
+        "profile": ['{"user_id":"u1","feature_1":"x"}', '{"user_id":"","feature_1":2}', '{"feature_1":1}', '{"user_id":"u1","feature_1":', " ", None],
+        "keyed": ["user_id=u1feature_9=x", "feature_9=3", "user_id= feature_10=1", "\t", None],
+        "label": ["u1\t1", "\t1", "u1", "u1\t2", "", None],
+    }[source]
+    rows = [(f"{source}/2026-01-05/part.txt", i, v) for i, v in enumerate(values)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    status = ["line_no", "source", "file_date", "user_id", "is_blank", "is_valid", "reason"]
+    alone = classify_lines(lines, source, features=False)
+    assert not {c for c in TYPED_COLUMNS[source] if c.startswith("feature_")} & set(alone.columns)
+    found = alone.select(*status).collect()
+    assert found == classify_lines(lines, source).select(*status).collect()
+    assert [r["line_no"] for r in found if r["is_valid"]] == [0]
