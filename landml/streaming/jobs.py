@@ -226,7 +226,7 @@ def stream_snapshots(spark: SparkSession, landing_dirs: dict[str, str], work_dir
 
 def stream_quarantine_counts(spark: SparkSession, landing_dirs: dict[str, str], work_dir: str) -> DataFrame:
     """Distinct bad lines per export and reason, kept up to date while a delivery lands."""
-    parts = [quarantine_rows(classify_lines(read_landing_stream(spark, folder), source)) for source, folder in landing_dirs.items()]
+    parts = [quarantine_rows(classify_lines(read_landing_stream(spark, folder), source, features=False)) for source, folder in landing_dirs.items()]
     lines = reduce(DataFrame.unionByName, parts).dropDuplicates(["source", "file_name", "line_no"])
     counts = lines.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
     return _keep_changes(counts, "quarantine_counts", work_dir, ["source", "reason"]).select("source", "reason", "n_lines")
