@@ -55,15 +55,15 @@ def _run(writer, name: str, work_dir: str) -> None:
     query.awaitTermination()
 
 
-def _quarantine(stream: DataFrame, work_dir: str, name: str) -> None:
-    """Append each bad line once to the export's quarantine table as it arrives.
+def _quarantine(lines: DataFrame, work_dir: str, source: str) -> None:
+    """Append each bad line of a landing stream once to the export's quarantine table as it arrives.
 
     Every stream writes to a folder of its own: a folder's commit log counts
     the batches of one stream, and would skip those of another.
     """
-    bad = quarantine_rows(stream).dropDuplicates(["source", "file_name", "line_no"])
-    _run(bad.writeStream.format("parquet").option("path", os.path.join(work_dir, "quarantine", name)).outputMode("append"),
-         f"quarantine_{name}", work_dir)
+    bad = quarantine_rows(classify_lines(lines, source, features=False)).dropDuplicates(["source", "file_name", "line_no"])
+    _run(bad.writeStream.format("parquet").option("path", os.path.join(work_dir, "quarantine", source)).outputMode("append"),
+         f"quarantine_{source}", work_dir)
 
 
 def read_quarantine(spark: SparkSession, work_dir: str, sources: list[str]) -> DataFrame:
@@ -85,9 +85,9 @@ def stream_current(spark: SparkSession, landing_dir: str, work_dir: str, source:
     Late lines from older files never replace newer ones because the winner is
     chosen by file date, file name and line number, not by arrival.
     """
-    stream = classify_lines(read_landing_stream(spark, landing_dir), source)
-    _quarantine(stream, work_dir, source)
-    return _keep_changes(_current_stream(stream, source), f"current_{source}", work_dir, ["user_id"], fold_every)
+    lines = read_landing_stream(spark, landing_dir)
+    _quarantine(lines, work_dir, source)
+    return _keep_changes(_current_stream(classify_lines(lines, source), source), f"current_{source}", work_dir, ["user_id"], fold_every)
 
 
 def stream_profile_upsert(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def stream_merge_sources(spark: SparkSession, landing_dirs: dict[str, str], work
                 "struct<" + ",".join(f"{c}:{_type(c)}" for c in cols) + ">"
             )
         parts.append(cls.select(*[v.alias(k) for k, v in row.items()]))
-        _quarantine(classify_lines(read_landing_stream(spark, folder), source), work_dir, source)
+        _quarantine(read_landing_stream(spark, folder), work_dir, source)
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -182,9 +182,9 @@ def stream_class_balance(spark: SparkSession, landing_dir: str, work_dir: str) -
     rows per batch. A batch that runs again after a failure starts from the
     same version of the table and replaces what it wrote.
     """
-    stream = classify_lines(read_landing_stream(spark, landing_dir), "label")
-    _quarantine(stream, work_dir, "label")
-    labels = stream.where("is_valid").select("user_id", *ORDER, "label")
+    lines = read_landing_stream(spark, landing_dir)
+    _quarantine(lines, work_dir, "label")
+    labels = classify_lines(lines, "label").where("is_valid").select("user_id", *ORDER, "label")
     path = os.path.join(work_dir, "class_moves")
 
     def write(batch: DataFrame, batch_id: int) -> None:
