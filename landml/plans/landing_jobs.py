@@ -147,11 +147,12 @@ def land_source(spark: SparkSession, lines: DataFrame, source: str, store: str,
     check for lines already written only reads that sub-folder. Returns the
     typed rows written so far (of that partition when given).
     """
-    cls = classify_lines(lines, source)
+    typed = ingest_rows(classify_lines(lines, source), source).select(*INGEST_OUT[source])
+    bad = quarantine_rows(classify_lines(lines, source, features=False))
     typed_path = os.path.join(store, f"ingest_{source}", partition) if partition else os.path.join(store, f"ingest_{source}")
     quarantine_path = os.path.join(store, "quarantine", partition) if partition else os.path.join(store, "quarantine")
-    append_new(one_per_line(ingest_rows(cls, source).select(*INGEST_OUT[source])), typed_path, LINE_KEY)
-    append_new(one_per_line(quarantine_rows(cls)), quarantine_path, QUARANTINE_KEY)
+    append_new(one_per_line(typed), typed_path, LINE_KEY)
+    append_new(one_per_line(bad), quarantine_path, QUARANTINE_KEY)
     return spark.read.parquet(typed_path)
 
 
@@ -181,7 +182,7 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_run_dir(spark, "quarantine")
     path = os.path.join(store, "quarantine")
     for source in SOURCES:
-        cls = classify_lines(read_lines(spark, data_dir, source), source)
+        cls = classify_lines(read_lines(spark, data_dir, source), source, features=False)
         append_new(one_per_line(quarantine_rows(cls)), path, QUARANTINE_KEY)
     return spark.read.parquet(path).select("source", "file_name", "line_no", "arrived_at", "value", "reason")
 
