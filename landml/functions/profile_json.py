@@ -114,6 +114,50 @@ def typed_value(v: Column, kind: Column, name: str, dtype: str) -> Column:
     return as_double(v, kind)
 
 
+def typed_object(value: str | Column, fields: list[tuple[str, str]]) -> Column:
+    """Parse text holding one JSON object into a struct of typed fields, else null.
+
+    The fields are typed inside lambdas: written out side by side, they make a
+    generated method that is too long for Java to compile.
+    """
+
+    def typed(v: Column, name: str, dtype: str) -> Column:
+        return F.transform(F.array(variant_type(v)), lambda t: typed_value(v, kind_of_type(t), name, dtype))[0]
+
+    def record(m: Column) -> Column:
+        return F.when(m.isNotNull(), F.struct(*(typed(m[n], n, t).alias(n) for n, t in fields)))
+
+    return F.transform(F.array(json_fields_struct(value, [n for n, _ in fields])), record)[0]
+
+
+def plain_object(value: str | Column, fields: list[tuple[str, str]]) -> Column:
+    """Read a plain line straight into its fields, without the costly look at the kind of each value.
+
+    A line is plain if it is a flat object without escapes, its text fields
+    hold JSON strings and the others do not. For other lines, the result is
+    null or its ``_bad`` is not; these need ``typed_object``.
+    """
+    v = col_(value)
+    texts, numbers = ("|".join(rf"\Q{n}\E" for n, t in fields if (t == "string") == text) or r"\b\B" for text in (True, False))
+    string, other = r'"[^"\\]*+"', r'[^"\\,{}\[]*+'
+    pairs = [
+        rf'"(?:{texts})"\s*+:\s*+(?:{string}|null)',
+        rf'"(?:{numbers})"\s*+:{other}',
+        rf'"(?!(?:{texts}|{numbers})"){string[1:]}\s*+:\s*+(?:{string}|{other})',
+    ]
+    plain = v.rlike(rf"\A\s*+\{{(?:\s*+(?:{'|'.join(pairs)})\s*+,?+)*+\}}[ \t\r\n]*+\z")
+    schema = ", ".join(f"`{n}` {'string' if t == 'string' else 'double'}" for n, t in fields)
+    typed = F.from_json(v, f"{schema}, _bad string", _JSON_OPTIONS | {"columnNameOfCorruptRecord": "_bad"})
+    return F.when(plain & ~v.contains("Infinity") & ~v.contains("INF"), typed)
+
+
+def plain_value(x: Column, dtype: str) -> Column:
+    """A field of ``plain_object`` in its intended type; decimals have no negative zero."""
+    if dtype == "string":
+        return x
+    return double_to_bigint_trunc(x) if dtype == "bigint" else x + F.lit(0.0)
+
+
 def is_present(kind: Column) -> Column:
     """The field is in the object and not JSON null."""
     return kind.isNotNull() & (kind != "null")

@@ -1,6 +1,7 @@
 """Parsing, ingest, quarantine, upserts and merge against the brute-force model."""
 
 import os
+import re
 
 import pytest
 
@@ -267,3 +268,22 @@ def test_status_of_a_line_needs_no_features(spark, source):
     found = alone.select(*status).collect()
     assert found == classify_lines(lines, source).select(*status).collect()
     assert [r["line_no"] for r in found if r["is_valid"]] == [0]
+
+
+def test_parse_of_profile_lines_is_compiled(spark, small_dir, capsys):
+    """Java leaves generated methods of more than 8,000 bytes to the interpreter."""
+    classify_lines(read_lines(spark, small_dir, "profile"), "profile").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
+
+
+def test_plain_profile_lines_are_read_as_others(spark):
+    """An escape in a further field makes a line take the longer way through the parse; the fields stay the same."""
+    texts = ['"u1"', '""', "null", "7", "true", "[1]"]
+    numbers = ["1.5", "-0.0", "3", "NaN", "Infinity", "null", "true", '"2.5"', '"nan"', '"INF"', '"x"', "1e400", "12345678901234567890123", "01"]
+    objects = [f'{{"user_id": {t}, "feature_1": {n}, "feature_2": {t}, "feature_6": {n}' for t in texts for n in numbers]
+    endings = ["}", "} ", "}\v", "}}", ",}", "} x", ""]
+    lines = [(i, e, o + extra + e) for i, o in enumerate(objects) for e in endings for extra in ("", r', "more": "\n"')]
+    parsed = with_profile_parse(spark.createDataFrame(lines, "i int, ending string, value string")).drop("value", "corrupt_record")
+    assert parsed.distinct().count() == len(lines) / 2
+    assert parsed.where("ok").count() > 0
