@@ -44,8 +44,9 @@ def text_to_double(c: str | Column, allow_nan: bool = True) -> Column:
     Anything that is not a plain decimal number gives null; with ``allow_nan``
     the word NaN (any case) gives NaN. Never fails under ANSI mode.
     """
-    s = strip_ws(c)
-    out = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    x, s = col_(c), strip_ws(c)
+    # Most text has no outer white space and needs no stripping.
+    out = F.when(x.rlike(DECIMAL_PATTERN), x.try_cast("double")).when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
     if allow_nan:
         out = out.when(F.lower(s) == "nan", F.lit(float("nan")))
     return out
@@ -64,8 +65,8 @@ def double_to_bigint_trunc(c: str | Column) -> Column:
 
 def file_date(file_name: str | Column = "file_name") -> Column:
     """Business date of a delivered file: the YYYY-MM-DD segment of its path."""
-    d = F.regexp_extract(col_(file_name), r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)", 2)
-    return F.when(d != "", F.try_to_date(d, "yyyy-MM-dd"))
+    # On text of this shape, a cast gives the same dates as a date pattern, many times faster.
+    return F.regexp_extract(col_(file_name), r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)", 2).try_cast("date")
 
 
 _MICROS_PER_DAY = 86_400_000_000

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from landml.functions.tab_labels import tab_fields
+from landml.functions.text import file_date, text_to_double
 from landml.operators.joins import spread_join
 from landml.sources.text_files import read_delivered_files
 from landml.operators.parsing import TYPED_COLUMNS, classify_lines, with_keyed_key, with_keyed_parse, with_profile_parse
@@ -287,3 +288,11 @@ def test_plain_profile_lines_are_read_as_others(spark):
     parsed = with_profile_parse(spark.createDataFrame(lines, "i int, ending string, value string")).drop("value", "corrupt_record")
     assert parsed.distinct().count() == len(lines) / 2
     assert parsed.where("ok").count() > 0
+
+
+def test_dates_and_numbers_in_text(spark):
+    names = {"a/2026-01-05/b": "2026-01-05", "2026-02-30/b": None, "x2026-01-05": None, "2024-02-29": "2024-02-29", "": None}
+    numbers = {"5": 5.0, " 5.5\t": 5.5, "-.5\r": -0.5, "1e3": 1000.0, "5d": None, "Infinity": None, "1 2": None, "": None}
+    for read, expected in ((lambda c: file_date(c).cast("string"), names), (text_to_double, numbers)):
+        rows = spark.createDataFrame([(text,) for text in expected], "t string")
+        assert {r["t"]: r["x"] for r in rows.select("t", read("t").alias("x")).collect()} == expected
