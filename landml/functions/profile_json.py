@@ -151,6 +151,37 @@ def plain_object(value: str | Column, fields: list[tuple[str, str]]) -> Column:
     return F.when(plain & ~v.contains("Infinity") & ~v.contains("INF"), typed)
 
 
+def ordered_texts(value: str | Column, fields: list[tuple[str, str]]) -> Column:
+    """Texts of the fields of an object that names them in the given order, found in one pass over the line.
+
+    Fields may be missing or null. The first text is ``}`` if the line is such
+    an object, without escapes or further fields; otherwise the texts have no
+    meaning, and ``plain_object`` or ``typed_object`` reads the line. Text fields keep their opening
+    quote, which tells an empty text from none. Numbers may be in quotes.
+    """
+    space, number = r"[ \t\r\n]*+", r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+    text = r'(?:("[^"\\\x00-\x1F]*+)"|null)'
+    # A negative zero in quotes keeps its sign, which numbers do not.
+    either = rf'(?:({number}|NaN)|null|"\x20*+((?!-0){number})?+\x20*+")'
+    pairs = [
+        rf'(?:"\Q{n}\E"{space}:{space}{text if t == "string" else either}{space}(?:,{space}(?=")|(?=\}})))?+' for n, t in fields
+    ]
+    pattern = rf"\A{space}\{{{space}{''.join(pairs)}(\}}){space}\z|\A(?s:.*+)\z"
+    groups, found = 0, []
+    for _, t in fields:
+        n = 1 if t == "string" else 2
+        found.append("".join(f"${groups + k + 1}" for k in range(n)))
+        groups += n
+    return F.split(F.regexp_replace(col_(value), pattern, "\x01".join([f"${groups + 1}", *found])), "\x01", -1)
+
+
+def ordered_object(texts: Column, fields: list[tuple[str, str]], names: list[str]) -> Column:
+    """The named fields of ``ordered_texts`` in the form of ``plain_object``."""
+    at = {n: (texts[k], t) for k, (n, t) in enumerate(fields, 1)}
+    typed = (F.when(x != "", F.substr(x, F.lit(2)) if t == "string" else x.try_cast("double")) for x, t in map(at.get, names))
+    return F.struct(*(x.alias(n) for n, x in zip(names, typed, strict=True)), F.lit(None).cast("string").alias("_bad"))
+
+
 def plain_value(x: Column, dtype: str) -> Column:
     """A field of ``plain_object`` in its intended type; decimals have no negative zero."""
     if dtype == "string":

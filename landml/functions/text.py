@@ -48,7 +48,7 @@ def text_to_double(c: str | Column, allow_nan: bool = True) -> Column:
     # Most text has no outer white space and needs no stripping.
     out = F.when(x.rlike(DECIMAL_PATTERN), x.try_cast("double")).when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
     if allow_nan:
-        out = out.when(F.lower(s) == "nan", F.lit(float("nan")))
+        out = out.when(s.rlike(r"\A[nN][aA][nN]\z"), F.lit(float("nan")))
     return out
 
 

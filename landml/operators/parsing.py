@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landml.functions.keyed_text import KEYED_MARKERS, marker_value
-from landml.functions.profile_json import PROFILE_FIELDS, plain_object, plain_value, typed_object
+from landml.functions.profile_json import PROFILE_FIELDS, ordered_object, ordered_texts, plain_object, plain_value, typed_object
 from landml.functions.tab_labels import binary_label, first_field, second_field, tab_fields
 from landml.functions.text import file_date, is_blank, text_to_double, text_to_int_trunc
 
@@ -43,20 +43,21 @@ def with_profile_parse(lines: DataFrame, fields: list[tuple[str, str]] = PROFILE
     """Add ``ok``, ``corrupt_record`` and the typed profile fields, or only those given.
 
     ``ok`` is true when the line is one JSON object; otherwise the typed fields
-    are null and ``corrupt_record`` holds the line. Plain lines are read
-    straight into their types, the others by the kind of each value.
+    are null and ``corrupt_record`` holds the line. Lines with their fields in
+    the usual order are cut into texts. Other plain lines are read straight
+    into their types, and the rest by the kind of each value.
     """
-    value = F.col("value")
-    if all(t == "string" for _, t in fields):
-        df = expand_once(lines, {"_any": typed_object(value, fields)})
-        ok = F.col("_any").isNotNull()
-        return df.withColumns({"ok": ok, **{n: F.col("_any")[n] for n, _ in fields}, "corrupt_record": F.when(~ok, value)}).drop("_any")
-    df = expand_once(lines, {"_plain": plain_object(value, fields)})
+    value, names = F.col("value"), [n for n, _ in fields]
+    df = expand_once(lines, {"_texts": ordered_texts(value, PROFILE_FIELDS)})
+    ordered = F.coalesce(F.col("_texts")[0] == "}", F.lit(False))
+    # Text fields need no look for plain lines: it saves only the typing of numbers.
+    other = F.lit(None) if all(t == "string" for _, t in fields) else plain_object(value, fields)
+    df = expand_once(df, {"_plain": F.when(ordered, ordered_object(F.col("_texts"), PROFILE_FIELDS, names)).otherwise(other)})
     plain = F.col("_plain").isNotNull() & F.col("_plain._bad").isNull()
     df = expand_once(df, {"_any": F.when(~plain, typed_object(value, fields))})
     typed = {n: F.when(plain, plain_value(F.col("_plain")[n], t)).otherwise(F.col("_any")[n]) for n, t in fields}
     ok = plain | F.col("_any").isNotNull()
-    return df.withColumns({"ok": ok, **typed, "corrupt_record": F.when(~ok, value)}).drop("_plain", "_any")
+    return df.withColumns({"ok": ok, **typed, "corrupt_record": F.when(~ok, value)}).drop("_texts", "_plain", "_any")
 
 
 def with_keyed_parse(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from landml.functions.profile_json import PROFILE_FIELDS as PROFILE_TYPES, ordered_texts
 from landml.functions.tab_labels import tab_fields
 from landml.functions.text import file_date, text_to_double
 from landml.operators.joins import spread_join
@@ -290,6 +291,18 @@ def test_plain_profile_lines_are_read_as_others(spark):
     assert parsed.where("ok").count() > 0
 
 
+def test_fields_in_order_are_found_in_one_pass(spark):
+    """Lines made up for this test; those in another order or broken are left to the longer ways."""
+    found = ["{}", '{"user_id":"u1","feature_1":"2.5 ","feature_8":null}', ' { "user_id" : "" , "feature_1" : -0.5 } \r', '{"feature_3":NaN}']
+    left = ['{"feature_1":1,"user_id":"u1"}', '{"user_id":"u1",}', '{"user_id":"u1" "feature_1":1}', '{"user_id":7}', '{"feature_1":"-0"}', "\x01}", "}", ""]
+    lines = spark.createDataFrame([(v,) for v in found + left], "value string")
+    in_order = ordered_texts("value", PROFILE_TYPES)[0] == "}"
+    assert {r.value for r in lines.where(in_order).collect()} == set(found)
+    pairs = ['"user_id": "u1"', '"feature_1": "2.5 "', '"feature_2": "A"', '"feature_3": NaN', '"feature_6": 3.0']
+    both = spark.createDataFrame([("{" + ", ".join(p) + "}",) for p in (pairs, pairs[::-1])], "value string")
+    assert with_profile_parse(both).drop("value").distinct().count() == 1
+
+
 def test_dates_and_numbers_in_text(spark):
     names = {"a/2026-01-05/b": "2026-01-05", "2026-02-30/b": None, "x2026-01-05": None, "2024-02-29": "2024-02-29", "": None}
     numbers = {"5": 5.0, " 5.5\t": 5.5, "-.5\r": -0.5, "1e3": 1000.0, "5d": None, "Infinity": None, "1 2": None, "": None}
