@@ -21,5 +21,7 @@ def marker_value(value: str | Column, marker: str, markers: list[str] = KEYED_MA
     Surrounding white space is removed; an absent marker or empty field gives null.
     """
     stop = "|".join(_quote(m) for m in markers)
-    pattern = "(?s)" + _quote(marker) + "(.*?)(?=" + stop + r"|\z)"
+    # Only a first letter of a marker needs a look at what follows it.
+    first = "".join(sorted({rf"\x{{{ord(m[0]):x}}}" for m in markers}))
+    pattern = rf"(?s){_quote(marker)}((?:[^{first}]++|(?!{stop}).)*+)"
     return empty_to_null(strip_ws(F.regexp_extract(col_(value), pattern, 1)))

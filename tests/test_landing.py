@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from landml.functions.keyed_text import marker_value
 from landml.functions.profile_json import PROFILE_FIELDS as PROFILE_TYPES, ordered_texts
 from landml.functions.tab_labels import tab_fields
 from landml.functions.text import file_date, text_to_double
@@ -303,6 +304,13 @@ def test_fields_in_order_are_found_in_one_pass(spark):
     assert with_profile_parse(both).drop("value").distinct().count() == 1
 
 
+def test_marked_values_end_at_the_next_marker(spark):
+    long = "fu" * 50_000
+    texts = {f"user_id={long}feature_9=3": long, "xuser_id= feature_ u\nf user_idfeature_10=1": "feature_ u\nf user_id", "user_id=user_id=u1": None, "user_id=f": "f"}
+    rows = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert {r["value"]: r["k"] for r in rows.select("value", marker_value("value", "user_id=").alias("k")).collect()} == texts
+
+
 def test_dates_and_numbers_in_text(spark):
     names = {"a/2026-01-05/b": "2026-01-05", "2026-02-30/b": None, "x2026-01-05": None, "2024-02-29": "2024-02-29", "": None}
     numbers = {"5": 5.0, " 5.5\t": 5.5, "-.5\r": -0.5, "1e3": 1000.0, "5d": None, "Infinity": None, "1 2": None, "": None}
